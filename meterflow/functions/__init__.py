@@ -10,7 +10,10 @@ from meterflow.functions.numeric import (
 )
 from meterflow.functions.text import file_name_month, month_file_name, path_month, store_forward_state
 from meterflow.functions.timefns import (
+    as_instant,
     day_start,
+    epoch_micros,
+    instant_to_wall,
     epoch_seconds,
     from_epoch_micros,
     from_epoch_seconds,
@@ -23,7 +26,10 @@ from meterflow.functions.timefns import (
 )
 
 __all__ = [
+    "as_instant",
     "day_start",
+    "epoch_micros",
+    "instant_to_wall",
     "epoch_seconds",
     "exact",
     "file_name_month",

@@ -45,6 +45,27 @@ def epoch_seconds(ts: Column | str) -> Column:
     ).otherwise(delta)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to the wall-clock time ``ts``."""
+    ts = _c(ts)
+    fraction = F.date_part(F.lit("SECOND"), ts) - F.second(ts)
+    return epoch_seconds(ts) * F.lit(1_000_000) + (fraction * F.lit(1_000_000)).cast("bigint")
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A wall-clock time as the instant it names in UTC (a zoned ``TIMESTAMP``).
+
+    Event-time watermarks need zoned timestamps; converting through epoch
+    microseconds keeps the value independent of the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def instant_to_wall(ts: Column | str) -> Column:
+    """Inverse of :func:`as_instant`: the UTC wall-clock time of an instant."""
+    return from_epoch_micros(F.unix_micros(_c(ts)))
+
+
 def from_epoch_micros(micros: Column | str) -> Column:
     """The zone-less timestamp ``micros`` microseconds after 1970-01-01."""
     return F.timestamp_add("MICROSECOND", _c(micros), F.expr(EPOCH_NTZ))

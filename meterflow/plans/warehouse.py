@@ -174,10 +174,36 @@ class RawTable:
             .parquet(self.root)
         )
 
-    def seed(self, rows: DataFrame) -> None:
-        """Create the table from existing raw rows, one batch per load stamp."""
+    def seed(self, rows: DataFrame, in_load_order: bool = False) -> None:
+        """Create the table from existing raw rows, one batch per load stamp.
+
+        With ``in_load_order`` each batch is written by its own job, oldest
+        stamp first (unstamped rows before all), so that readers following
+        the table as a stream of files see the batches in the order they were
+        loaded.
+        """
         self.create_if_absent(S.RAW_SCHEMA)
-        self.write_batches(rows.select(*S.RAW_COLUMNS), batch_label(F.col(S.LOAD_STAMP)))
+        rows = rows.select(*S.RAW_COLUMNS)
+        if not in_load_order:
+            self.write_batches(rows, batch_label(F.col(S.LOAD_STAMP)))
+            return
+        stamps = [r[0] for r in rows.select(S.LOAD_STAMP).distinct().collect()]
+        for stamp in sorted(stamps, key=lambda v: (v is not None, v)):
+            cond = F.col(S.LOAD_STAMP).isNull() if stamp is None else (F.col(S.LOAD_STAMP) == F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
+            self.write_batches(rows.filter(cond), batch_label_of(stamp))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of appended rows, in table columns.
+
+        Every committed batch file is delivered once; ``files_per_batch``
+        bounds the files taken per micro-batch.
+        """
+        table_schema = self.schema()
+        full = T.StructType(list(table_schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
+        reader = self.spark.readStream.schema(full)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.root).select(*table_schema.fieldNames())
 
 
 class StagingTable:
