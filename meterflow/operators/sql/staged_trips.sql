@@ -40,7 +40,7 @@ FROM (
             CAST(round(trip_distance * 100000000) AS HUGEINT) AS dist_n,
             CAST(round(tip_amount * 100000000) AS HUGEINT) AS tip_n,
             CAST(round(fare_amount * 100000000) AS HUGEINT) AS fare_n
-        FROM raw_trips
+        FROM {source}
         WHERE fare_amount >= 0
           AND total_amount >= 0
           AND tpep_pickup_datetime < tpep_dropoff_datetime

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from decimal import Decimal
 
 REL_TOL = 1e-9
@@ -62,12 +61,21 @@ def diff_multisets(left, right, float_digits: int = 6, limit: int = 5):
     Exact matches are paired first on rounded values; the rest are paired by
     tolerance within equal non-float parts.
     """
-    ln = [tuple(_norm(v, float_digits) for v in r) for r in left]
-    rn = [tuple(_norm(v, float_digits) for v in r) for r in right]
-    lc, rc = Counter(ln), Counter(rn)
-    common = lc & rc
-    lrest = list((lc - common).elements())
-    rrest = list((rc - common).elements())
+    lfull = [tuple(_norm(v, 17) for v in r) for r in left]
+    rfull = [tuple(_norm(v, 17) for v in r) for r in right]
+    lkey = [tuple(_norm(v, float_digits) for v in r) for r in lfull]
+    rkey = [tuple(_norm(v, float_digits) for v in r) for r in rfull]
+    by_key: dict = {}
+    for k, row in zip(rkey, rfull):
+        by_key.setdefault(k, []).append(row)
+    lrest = []
+    for k, row in zip(lkey, lfull):
+        bucket = by_key.get(k)
+        if bucket:
+            bucket.pop()
+        else:
+            lrest.append(row)
+    rrest = [row for bucket in by_key.values() for row in bucket]
     unmatched_left = []
     for row in lrest:
         hit = None
