@@ -1,11 +1,15 @@
-"""Exact decimal arithmetic for the trip metrics.
+"""Exact arithmetic for the trip metrics.
 
 Money and distance arrive as doubles holding values printed with a few
 decimals. The metrics round half away from zero on the exact decimal quotient
-of those printed values, so each operand is first turned into a decimal (Spark
-casts a double through its shortest printed form) and the division runs in
-decimal arithmetic with enough scale that the final rounding is never fooled
-by an intermediate one.
+of those printed values. For values in everyday ranges the quotient is
+computed exactly in long integers (operands scaled to 1e-8 units), which stays
+in generated code; larger values take a decimal path (Spark casts a double
+through its shortest printed form) with enough scale that the final rounding
+is never fooled by an intermediate one. Both paths give the same results.
+
+As in :mod:`meterflow.functions.timefns`, each helper has an SQL-text form;
+arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -13,50 +17,92 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterflow.functions.timefns import ref
+
 # Exact form of a printed money or distance value: 12 integer and 8 fraction
 # digits. Division of two such values keeps 18 fraction digits in Spark.
-EXACT_TYPE = "decimal(20,8)"
+EXACT_TYPE = "DECIMAL(20,8)"
+
+# Bounds of the exact integer path. rint(x * 1e8) is exact for a value printed
+# with at most 8 decimals and below 9e7; the products below stay inside a
+# signed 64-bit integer.
+FAST_DISTANCE = "1.0E7"
+FAST_TIP = "1.0E6"
+FAST_FARE = "1.0E7"
+FAST_SECONDS = "1000000000000"
+
+
+def exact_sql(col: str) -> str:
+    return f"TRY_CAST({ref(col)} AS {EXACT_TYPE})"
+
+
+def scaled_sql(col: str) -> str:
+    """A printed value in whole 1e-8 units, as a long."""
+    return f"CAST(RINT({ref(col)} * 1.0E8) AS BIGINT)"
+
+
+def round_ratio_sql(num: str, den: str) -> str:
+    """``num / den`` of two integers rounded half away from zero (``den`` not 0)."""
+    a, b = ref(num), ref(den)
+    return f"((CASE WHEN ({a} < 0) <> ({b} < 0) THEN -1 ELSE 1 END) * ((ABS({a}) * 2 + ABS({b})) DIV (ABS({b}) * 2)))"
+
+
+def trip_duration_sql(seconds: str) -> str:
+    s = ref(seconds)
+    fast = f"CAST({round_ratio_sql(f'{s} * 100', '60')} AS DOUBLE) / 100.0D"
+    slow = f"CAST(ROUND(CAST({s} AS DECIMAL(20,0)) / CAST(60 AS DECIMAL(2,0)), 2) AS DOUBLE)"
+    return f"(CASE WHEN ABS({s}) < {FAST_SECONDS} THEN {fast} ELSE {slow} END)"
+
+
+def trip_speed_sql(distance: str, seconds: str) -> str:
+    d, s = ref(distance), ref(seconds)
+    micro_hours = round_ratio_sql(f"{s} * 1000000", "3600")
+    fast = f"CASE WHEN {micro_hours} <> 0 THEN {round_ratio_sql(scaled_sql(distance), f'{micro_hours} * 100')} END"
+    hours = f"ROUND(CAST({s} AS DECIMAL(20,0)) / CAST(3600 AS DECIMAL(4,0)), 6)"
+    slow = f"TRY_CAST(ROUND({exact_sql(distance)} / NULLIF({hours}, 0), 0) AS BIGINT)"
+    return f"(CASE WHEN ABS({d}) < {FAST_DISTANCE} AND ABS({s}) < {FAST_SECONDS} THEN {fast} ELSE {slow} END)"
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def tip_ratio_sql(tip: str, fare: str) -> str:
+    t, f = ref(tip), ref(fare)
+    st, sf = scaled_sql(tip), scaled_sql(fare)
+    fast = f"CASE WHEN {st} <> 0 AND {sf} <> 0 THEN CAST({round_ratio_sql(f'{st} * 10000', sf)} AS DOUBLE) / 100.0D END"
+    slow = (
+        f"CASE WHEN {t} <> 0 THEN CAST(ROUND({exact_sql(tip)} * CAST(100 AS DECIMAL(3,0)) / "
+        f"NULLIF({exact_sql(fare)}, 0), 2) AS DOUBLE) END"
+    )
+    return f"(CASE WHEN ABS({t}) < {FAST_TIP} AND ABS({f}) < {FAST_FARE} THEN {fast} ELSE {slow} END)"
 
 
-def exact(col: Column | str) -> Column:
+def exact(col: str) -> Column:
     """The printed value of a double as a decimal; NULL when it does not fit."""
-    return _c(col).try_cast(EXACT_TYPE)
+    return F.expr(exact_sql(col))
 
 
-def round_to_long(col: Column | str) -> Column:
+def round_to_long(col: str) -> Column:
     """Round half away from zero to a whole number and cast to bigint."""
-    return F.round(_c(col)).try_cast("bigint")
+    return F.expr(f"TRY_CAST(ROUND({ref(col)}) AS BIGINT)")
 
 
-def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def safe_ratio(numerator: str, denominator: str) -> Column:
     """``numerator / denominator``, NULL when the denominator is 0 or NULL."""
-    d = _c(denominator)
-    return _c(numerator) / F.when(d != F.lit(0), d)
+    return F.expr(f"{ref(numerator)} / NULLIF({ref(denominator)}, 0)")
 
 
-def trip_duration_minutes(seconds: Column) -> Column:
+def trip_duration_minutes(seconds: str) -> Column:
     """Minutes in ``seconds`` rounded half away from zero to two decimals."""
-    minutes = seconds.cast("decimal(20,0)") / F.lit(60).cast("decimal(2,0)")
-    return F.round(minutes, 2).cast("double")
+    return F.expr(trip_duration_sql(seconds))
 
 
-def trip_speed_mph(distance: Column | str, seconds: Column) -> Column:
+def trip_speed_mph(distance: str, seconds: str) -> Column:
     """Whole miles per hour; NULL when no whole second elapsed.
 
     Hours are rounded to six decimals first, then the exact quotient of the
     distance by those hours is rounded half away from zero.
     """
-    hours = F.round(seconds.cast("decimal(20,0)") / F.lit(3600).cast("decimal(4,0)"), 6)
-    speed = exact(distance) / F.when(hours != F.lit(0), hours)
-    return F.round(speed, 0).try_cast("bigint")
+    return F.expr(trip_speed_sql(distance, seconds))
 
 
-def tip_ratio_percent(tip: Column | str, fare: Column | str) -> Column:
+def tip_ratio_percent(tip: str, fare: str) -> Column:
     """Tip as a percentage of fare, two decimals; NULL when fare or tip is 0."""
-    t, f = exact(tip), exact(fare)
-    ratio = (t * F.lit(100).cast("decimal(3,0)")) / F.when(f != F.lit(0), f)
-    return F.when(t != F.lit(0), F.round(ratio, 2).cast("double"))
+    return F.expr(tip_ratio_sql(tip, fare))

@@ -5,10 +5,17 @@ Trip times are ``TIMESTAMP_NTZ`` values. Several built-in functions
 zone and give wrong answers inside a daylight-saving gap, so every helper here
 works on calendar fields or on interval arithmetic from the epoch, which never
 consults the session zone.
+
+Each helper has a ``*_sql`` form that takes and returns Spark SQL text and a
+Column form built from it. Composing SQL text lets a whole projection reach
+the JVM as one parsed expression instead of hundreds of small calls.
+Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,133 +29,166 @@ EPOCH_MILLIS_LIMIT = 31_536_000_000_000
 EPOCH_MICROS_LIMIT = 31_536_000_000_000_000
 
 # A text time: date, a space or 'T', time of day and an optional fraction.
-TEXT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.(\d+))?$"
+TEXT_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def ref(col: str) -> str:
+    """SQL text for a column name (quoted) or an SQL expression (as given)."""
+    if col.startswith("`") and col.endswith("`"):
+        return col
+    return f"`{col}`" if re.fullmatch(r"[A-Za-z_]\w*", col) else f"({col})"
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds from 1970-01-01 to ``ts``, rounded down (a floor).
+def _since_epoch_sql(ts: str) -> str:
+    return f"CAST({ref(ts)} - {EPOCH_NTZ} AS DECIMAL(18,6))"
 
-    Differences of this value count the second boundaries crossed between two
-    times, so 08:00:00.9 to 08:00:01.1 is one second.
-    """
-    ts = _c(ts)
-    # The interval cast truncates toward zero; before 1970 a fractional second
-    # must step one further down to give the floor.
-    delta = (ts - F.expr(EPOCH_NTZ)).cast("interval second").cast("bigint")
-    fraction = F.date_part(F.lit("SECOND"), ts) - F.second(ts)
-    return F.when(
-        (ts < F.expr(EPOCH_NTZ)) & (fraction > 0), delta - F.lit(1)
-    ).otherwise(delta)
 
+def epoch_seconds_sql(ts: str) -> str:
+    return f"CAST(FLOOR({_since_epoch_sql(ts)}) AS BIGINT)"
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 to the wall-clock time ``ts``."""
-    ts = _c(ts)
-    fraction = F.date_part(F.lit("SECOND"), ts) - F.second(ts)
-    return epoch_seconds(ts) * F.lit(1_000_000) + (fraction * F.lit(1_000_000)).cast("bigint")
 
+def epoch_micros_sql(ts: str) -> str:
+    return f"CAST({_since_epoch_sql(ts)} * 1000000 AS BIGINT)"
 
-def as_instant(ts: Column | str) -> Column:
-    """A wall-clock time as the instant it names in UTC (a zoned ``TIMESTAMP``).
 
-    Event-time watermarks need zoned timestamps; converting through epoch
-    microseconds keeps the value independent of the session time zone.
+def from_epoch_seconds_sql(seconds: str) -> str:
+    return f"TIMESTAMPADD(SECOND, {ref(seconds)}, {EPOCH_NTZ})"
+
+
+def from_epoch_micros_sql(micros: str) -> str:
+    return f"TIMESTAMPADD(MICROSECOND, {ref(micros)}, {EPOCH_NTZ})"
+
+
+def whole_seconds_sql(ts: str) -> str:
+    return from_epoch_seconds_sql(epoch_seconds_sql(ts))
+
+
+def day_start_sql(ts: str) -> str:
+    return f"CAST(CAST({ref(ts)} AS DATE) AS TIMESTAMP_NTZ)"
+
+
+def month_start_sql(ts: str) -> str:
+    return f"TRUNC(CAST({ref(ts)} AS DATE), 'MM')"
+
+
+def hour_of_day_sql(ts: str) -> str:
+    return f"CAST(HOUR({ref(ts)}) AS INT)"
+
+
+def iso_weekday_sql(ts: str) -> str:
+    return f"CAST(WEEKDAY(CAST({ref(ts)} AS DATE)) + 1 AS INT)"
+
+
+def parse_text_time_sql(text: str) -> str:
+    t = f"TRIM({ref(text)})"
+    n = f"(CASE WHEN {t} RLIKE '^[0-9]+$' THEN TRY_CAST({t} AS BIGINT) END)"
+    micros = (
+        f"CASE WHEN {n} < {EPOCH_SECONDS_LIMIT} THEN TRY_MULTIPLY({n}, 1000000) "
+        f"WHEN {n} < {EPOCH_MILLIS_LIMIT} THEN TRY_MULTIPLY({n}, 1000) "
+        f"WHEN {n} < {EPOCH_MICROS_LIMIT} THEN {n} "
+        f"ELSE CAST(FLOOR(CAST({n} AS DECIMAL(20,0)) / 1000) AS BIGINT) END"
+    )
+    return (
+        f"COALESCE(CASE WHEN {t} RLIKE '{TEXT_TIME_PATTERN}' THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END, "
+        f"CASE WHEN {n} IS NOT NULL THEN TIMESTAMPADD(MICROSECOND, {micros}, {EPOCH_NTZ}) END)"
+    )
+
+
+def epoch_seconds(ts: str) -> Column:
+    """Whole seconds from 1970-01-01 to ``ts``, rounded down (a floor).
+
+    Differences of this value count the second boundaries crossed between two
+    times, so 08:00:00.9 to 08:00:01.1 is one second. The interval from the
+    epoch is read as an exact decimal of seconds, so the floor is right
+    before 1970 too.
     """
-    return F.timestamp_micros(epoch_micros(ts))
+    return F.expr(epoch_seconds_sql(ts))
 
 
-def instant_to_wall(ts: Column | str) -> Column:
-    """Inverse of :func:`as_instant`: the UTC wall-clock time of an instant."""
-    return from_epoch_micros(F.unix_micros(_c(ts)))
+def epoch_micros(ts: str) -> Column:
+    """Microseconds from 1970-01-01 to the wall-clock time ``ts``."""
+    return F.expr(epoch_micros_sql(ts))
 
 
-def from_epoch_micros(micros: Column | str) -> Column:
+def from_epoch_micros(micros: str) -> Column:
     """The zone-less timestamp ``micros`` microseconds after 1970-01-01."""
-    return F.timestamp_add("MICROSECOND", _c(micros), F.expr(EPOCH_NTZ))
+    return F.expr(from_epoch_micros_sql(micros))
 
 
-def from_epoch_seconds(seconds: Column | str) -> Column:
+def from_epoch_seconds(seconds: str) -> Column:
     """The zone-less timestamp ``seconds`` whole seconds after 1970-01-01."""
-    return F.timestamp_add("SECOND", _c(seconds), F.expr(EPOCH_NTZ))
+    return F.expr(from_epoch_seconds_sql(seconds))
 
 
-def whole_seconds(ts: Column | str) -> Column:
+def whole_seconds(ts: str) -> Column:
     """``ts`` with its fraction of a second dropped (a floor)."""
-    return from_epoch_seconds(epoch_seconds(ts))
+    return F.expr(whole_seconds_sql(ts))
 
 
-def day_start(ts: Column | str) -> Column:
+def day_start(ts: str) -> Column:
     """Midnight of the calendar date of ``ts``, still a timestamp."""
-    return _c(ts).cast("date").cast("timestamp_ntz")
+    return F.expr(day_start_sql(ts))
 
 
-def month_start(ts: Column | str) -> Column:
+def month_start(ts: str) -> Column:
     """First day of the calendar month of ``ts``, as a date."""
-    return F.trunc(_c(ts).cast("date"), "MM")
+    return F.expr(month_start_sql(ts))
 
 
-def hour_of_day(ts: Column | str) -> Column:
+def hour_of_day(ts: str) -> Column:
     """Hour 0 to 23 of the wall-clock time ``ts``."""
-    return F.hour(_c(ts)).cast("int")
+    return F.expr(hour_of_day_sql(ts))
 
 
-def iso_weekday(ts: Column | str) -> Column:
+def iso_weekday(ts: str) -> Column:
     """Day of week of the calendar date of ``ts``: 1 is Monday, 7 is Sunday."""
-    return (F.weekday(_c(ts).cast("date")) + F.lit(1)).cast("int")
+    return F.expr(iso_weekday_sql(ts))
 
 
-def parse_text_time(text: Column | str) -> Column:
+def parse_text_time(text: str) -> Column:
     """Read a text trip time as a zone-less timestamp; NULL when unreadable.
 
     The trimmed text is either ``YYYY-MM-DD HH:MM:SS`` (space or ``T``, optional
     fraction, kept to the microsecond) naming a valid date and time, or digits
     only, read as an epoch value whose unit follows from its size. Anything
     else, the empty string included, gives NULL.
+
+    One strict pattern test guards Spark's native timestamp cast, which
+    rejects impossible dates and times (Feb 30, 24:00, second 60) by itself
+    and keeps six fraction digits.
     """
-    t = F.trim(_c(text))
-    is_text_time = t.rlike(TEXT_TIME_PATTERN)
+    return F.expr(parse_text_time_sql(text))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TEXT_TIME_PATTERN, i).try_cast("int")
 
-    fraction = F.rpad(F.substring(F.regexp_extract(t, TEXT_TIME_PATTERN, 8), 1, 6), 6, "0")
-    seconds = part(6).cast("decimal(8,6)") + F.concat(F.lit("0."), fraction).cast("decimal(8,6)")
-    calendar = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds)
-    valid_clock = (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)
-    from_text = F.when(is_text_time & valid_clock, calendar)
+def as_instant(ts: str) -> Column:
+    """A wall-clock time as the instant it names in UTC (a zoned ``TIMESTAMP``).
 
-    digits = t.rlike(r"^\d+$")
-    n = t.try_cast("bigint")
-    micros = (
-        F.when(n < F.lit(EPOCH_SECONDS_LIMIT), F.try_multiply(n, F.lit(1_000_000)))
-        .when(n < F.lit(EPOCH_MILLIS_LIMIT), F.try_multiply(n, F.lit(1_000)))
-        .when(n < F.lit(EPOCH_MICROS_LIMIT), n)
-        .otherwise(F.floor(n.cast("decimal(20,0)") / F.lit(1_000)).cast("bigint"))
-    )
-    from_digits = F.when(digits & n.isNotNull(), from_epoch_micros(micros))
-    return F.coalesce(from_text, from_digits)
+    Event-time watermarks need zoned timestamps; converting through epoch
+    microseconds keeps the value independent of the session time zone.
+    """
+    return F.expr(f"TIMESTAMP_MICROS({epoch_micros_sql(ts)})")
 
 
-def to_trip_time(col: Column | str, data_type: str) -> Column:
-    """A trip time of any delivered type as a zone-less timestamp.
+def instant_to_wall(ts: str) -> Column:
+    """Inverse of :func:`as_instant`: the UTC wall-clock time of an instant."""
+    return F.expr(from_epoch_micros_sql(f"UNIX_MICROS({ref(ts)})"))
+
+
+def to_trip_time_sql(col: str, data_type: str) -> str:
+    """SQL for a trip time of any delivered type as a zone-less timestamp.
 
-    Timestamps pass through, text is parsed with :func:`parse_text_time`, and
-    integers are epoch values whose unit follows from their size.
+    Timestamps pass through, text is parsed as by :func:`parse_text_time`,
+    and integers are epoch values whose unit follows from their size.
     """
-    c = _c(col)
     if data_type == "timestamp_ntz":
-        return c
-    if data_type in ("string",):
-        return parse_text_time(c)
-    if data_type in ("int", "bigint", "smallint", "tinyint"):
-        return parse_text_time(c.cast("string"))
+        return ref(col)
+    if data_type == "string":
+        return parse_text_time_sql(col)
     if data_type == "timestamp":
-        # A zoned instant read back as wall-clock time in UTC.
-        return F.timestamp_add(
-            "MICROSECOND", F.unix_micros(c), F.expr(EPOCH_NTZ)
-        )
-    return parse_text_time(c.cast("string"))
+        return from_epoch_micros_sql(f"UNIX_MICROS({ref(col)})")
+    return parse_text_time_sql(f"CAST({ref(col)} AS STRING)")
+
+
+def to_trip_time(col: str, data_type: str) -> Column:
+    """A trip time of any delivered type as a zone-less timestamp."""
+    return F.expr(to_trip_time_sql(col, data_type))

@@ -11,14 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import schema as S
-from meterflow.functions import (
-    epoch_seconds,
-    month_start,
-    tip_ratio_percent,
-    trip_duration_minutes,
-    trip_speed_mph,
-    whole_seconds,
-)
+from meterflow.functions import month_start
+from meterflow.functions.numeric import tip_ratio_sql, trip_duration_sql, trip_speed_sql
+from meterflow.functions.timefns import epoch_seconds_sql, ref, whole_seconds_sql
 
 # Inclusive bounds of a believable trip distance, in miles.
 MIN_DISTANCE = 0.1
@@ -41,13 +36,14 @@ def rule_condition(name: str) -> Column:
     return F.expr(dict(FILTER_RULES)[name])
 
 
+def keep_condition_sql() -> str:
+    """Conjunction of every staging filter over raw values, as SQL."""
+    return " AND ".join(f"({rule})" for _, rule in FILTER_RULES)
+
+
 def keep_condition() -> Column:
     """Conjunction of every staging filter over raw values."""
-    cond = None
-    for name, _ in FILTER_RULES:
-        c = rule_condition(name)
-        cond = c if cond is None else cond & c
-    return cond
+    return F.expr(keep_condition_sql())
 
 
 def filter_amounts(raw: DataFrame) -> DataFrame:
@@ -70,48 +66,49 @@ def filter_locations(raw: DataFrame) -> DataFrame:
     return raw.filter(rule_condition("pickup_location_missing") & rule_condition("dropoff_location_missing"))
 
 
+def _typed_sql() -> list[str]:
+    cols = []
+    for stage_name, raw_name, dtype in S.STAGING_FIELDS:
+        value = whole_seconds_sql(raw_name) if raw_name == S.LOAD_STAMP else ref(raw_name)
+        cols.append(f"CAST({value} AS {dtype.simpleString()}) AS {stage_name}")
+    return cols
+
+
+def _metric_sql() -> list[str]:
+    # Elapsed time counts the whole-second boundaries between pickup and
+    # dropoff; both time metrics share the expression, which generated code
+    # evaluates once per row.
+    elapsed = f"{epoch_seconds_sql('tpep_dropoff_datetime')} - {epoch_seconds_sql('tpep_pickup_datetime')}"
+    return [
+        f"{trip_duration_sql(elapsed)} AS trip_duration",
+        f"{trip_speed_sql('trip_distance', elapsed)} AS trip_speed",
+        f"{tip_ratio_sql('tip_amount', 'fare_amount')} AS tip_ratio_pct",
+    ]
+
+
 def enforce_schema(raw: DataFrame) -> DataFrame:
     """Rename raw columns to snake case and give them the staging types.
 
     The load stamp is cut to whole seconds.
     """
-    cols = []
-    for stage_name, raw_name, dtype in S.STAGING_FIELDS:
-        c = F.col(raw_name)
-        if raw_name == S.LOAD_STAMP:
-            c = whole_seconds(c)
-        cols.append(c.cast(dtype).alias(stage_name))
-    return raw.select(*cols)
+    return raw.selectExpr(*_typed_sql())
 
 
 def add_trip_metrics(typed: DataFrame) -> DataFrame:
-    """Add trip_duration (minutes), trip_speed (mph) and tip_ratio_pct.
-
-    Elapsed time counts the whole-second boundaries between pickup and
-    dropoff, computed once and shared by both time metrics.
-    """
-    elapsed = epoch_seconds("tpep_dropoff_datetime") - epoch_seconds("tpep_pickup_datetime")
-    return (
-        typed.withColumn("__elapsed_s", elapsed)
-        .withColumns(
-            {
-                "trip_duration": trip_duration_minutes(F.col("__elapsed_s")),
-                "trip_speed": trip_speed_mph("trip_distance", F.col("__elapsed_s")),
-                "tip_ratio_pct": tip_ratio_percent("tip_amount", "fare_amount"),
-            }
-        )
-        .drop("__elapsed_s")
-    )
+    """Add trip_duration (minutes), trip_speed (mph) and tip_ratio_pct to typed rows."""
+    return typed.selectExpr("*", *_metric_sql())
 
 
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Staging rows of a raw trip DataFrame.
 
     Filters run on raw values before any cast; repeated rows and keys all stay.
-    The result has exactly the staging columns, in staging order.
+    The result has exactly the staging columns, in staging order. The whole
+    step is one filter and one projection over the raw columns (the metrics
+    read the raw distance, tip, fare and times, which staging keeps
+    unchanged), so the plan is built and analysed once.
     """
-    kept = raw.filter(keep_condition())
-    return add_trip_metrics(enforce_schema(kept)).select(*S.STAGING_COLUMNS)
+    return raw.filter(keep_condition_sql()).selectExpr(*_typed_sql(), *_metric_sql())
 
 
 def with_pickup_month(staged: DataFrame) -> DataFrame:

@@ -98,10 +98,11 @@ def out_of_month_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded_raw(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    """A warehouse whose raw table adopts the folder's raw trips in place."""
     wh = Warehouse.fresh(spark, label)
     landed = src.landed_tables(spark, data_dir)
     wh.raw.create_if_absent(raw_load.raw_template(landed))
-    wh.raw.seed(src.raw_trips(spark, data_dir))
+    wh.raw.attach(src.table_path(data_dir, "raw_trips"))
     return wh
 
 

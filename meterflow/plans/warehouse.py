@@ -120,6 +120,7 @@ class RawTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schema_store = VersionedStore(spark, f"{self.root}/_schema")
+        self._attached_store = VersionedStore(spark, f"{self.root}/_attached")
 
     def exists(self) -> bool:
         return self._schema_store.exists()
@@ -131,7 +132,7 @@ class RawTable:
         """Create the empty table with ``schema`` unless it exists; True if created."""
         if self.exists():
             return False
-        self._schema_store.write(self.spark.createDataFrame([], schema))
+        self._schema_store.write(self.spark.createDataFrame([], schema).coalesce(1))
         return True
 
     def add_column_if_absent(self, name: str, data_type: T.DataType) -> bool:
@@ -140,9 +141,23 @@ class RawTable:
         if any(f.name == name for f in current.fields):
             return False
         widened = T.StructType(list(current.fields) + [T.StructField(name, data_type, True)])
-        self._schema_store.write(self.spark.createDataFrame([], widened))
+        self._schema_store.write(self.spark.createDataFrame([], widened).coalesce(1))
         return True
 
+    def attach(self, path: str) -> None:
+        """Adopt existing raw rows at ``path`` in place, without copying them.
+
+        The rows become part of every read of the table (as loaded before
+        this table's own batches); they are never rewritten.
+        """
+        paths = self.attached() + [path]
+        self._attached_store.write(self.spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1))
+
+    def attached(self) -> list[str]:
+        if not self._attached_store.exists():
+            return []
+        return [r["path"] for r in self._attached_store.read().collect()]
+
     def read(self, exclude_batch: str | None = None) -> DataFrame:
         """All committed rows in table columns, optionally leaving out one batch."""
         table_schema = self.schema()
@@ -150,7 +165,16 @@ class RawTable:
         df = self.spark.read.schema(full).parquet(self.root)
         if exclude_batch is not None:
             df = df.filter(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
-        return df.select(*table_schema.fieldNames())
+        df = df.select(*table_schema.fieldNames())
+        for path in self.attached():
+            adopted = self.spark.read.parquet(path)
+            have = {c.lower(): c for c in adopted.columns}
+            cols = [
+                (F.col(f"`{have[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in have else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in table_schema.fields
+            ]
+            df = adopted.select(*cols).unionByName(df)
+        return df
 
     def batches(self) -> list[str]:
         return [n.split("=", 1)[1] for n in list_dirs(self.spark, self.root) if n.startswith(f"{BATCH_COLUMN}=")]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import schema as S
-from meterflow.functions import parse_text_time, round_to_long, to_trip_time
+from meterflow.functions.timefns import parse_text_time_sql, ref, to_trip_time_sql
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -30,41 +30,44 @@ def _match(df: DataFrame, name: str) -> str | None:
     return hits[0] if hits else None
 
 
-def convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
-    """Convert a delivered column to a raw-table type.
+def convert_sql(col: str, source: T.DataType, target: T.DataType) -> str:
+    """SQL converting a delivered column to a raw-table type.
 
     Doubles become integers by rounding half away from zero; text and epoch
     digits become wall-clock timestamps; values that need no conversion stay
     as they are.
     """
+    c = ref(col)
+    tname = target.simpleString()
     if source == target:
-        return col
+        return c
     if isinstance(target, T.TimestampNTZType):
-        return to_trip_time(col, source.simpleString())
+        return to_trip_time_sql(col, source.simpleString())
     if isinstance(target, INTEGRAL):
         if isinstance(source, FRACTIONAL):
-            return round_to_long(col).try_cast(target)
+            return f"TRY_CAST(ROUND({c}) AS {tname})"
         if isinstance(source, T.StringType):
-            return round_to_long(col.try_cast("double")).try_cast(target)
-        return col.try_cast(target)
-    if isinstance(target, FRACTIONAL):
-        return col.try_cast(target)
+            return f"TRY_CAST(ROUND(TRY_CAST({c} AS DOUBLE)) AS {tname})"
+        return f"TRY_CAST({c} AS {tname})"
     if isinstance(target, T.StringType):
-        return col.cast("string")
-    return col.try_cast(target)
+        return f"CAST({c} AS STRING)"
+    return f"TRY_CAST({c} AS {tname})"
 
 
-def conform_by_name(df: DataFrame, target: T.StructType = S.RAW_SOURCE_SCHEMA) -> DataFrame:
-    """Rows of ``df`` in the columns and types of ``target``, matched by name."""
+def conform_sql(df: DataFrame, target: T.StructType = S.RAW_SOURCE_SCHEMA) -> list[str]:
+    """One SQL select item per ``target`` column, matching ``df`` columns by name."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    items = []
     for f in target.fields:
         src = _match(df, f.name)
-        if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(convert(F.col(f"`{src}`"), fields[src], f.dataType).alias(f.name))
-    return df.select(*cols)
+        value = f"CAST(NULL AS {f.dataType.simpleString()})" if src is None else convert_sql(f"`{src}`", fields[src], f.dataType)
+        items.append(f"{value} AS `{f.name}`")
+    return items
+
+
+def conform_by_name(df: DataFrame, target: T.StructType = S.RAW_SOURCE_SCHEMA) -> DataFrame:
+    """Rows of ``df`` in the columns and types of ``target``, matched by name."""
+    return df.selectExpr(*conform_sql(df, target))
 
 
 def stamp_load(df: DataFrame, load_ts: dt.datetime | None) -> DataFrame:
@@ -85,12 +88,12 @@ def legacy_time_columns(legacy: DataFrame) -> DataFrame:
     """Original and parsed pickup and dropoff times of legacy-layout rows."""
     pick = _match(legacy, "tpep_pickup_datetime")
     drop = _match(legacy, "tpep_dropoff_datetime")
-    return legacy.select(
+    return legacy.selectExpr(
         "source_file",
-        F.col(f"`{pick}`").alias("pickup_text"),
-        F.col(f"`{drop}`").alias("dropoff_text"),
-        parse_text_time(F.col(f"`{pick}`")).alias("pickup_at"),
-        parse_text_time(F.col(f"`{drop}`")).alias("dropoff_at"),
+        f"`{pick}` AS pickup_text",
+        f"`{drop}` AS dropoff_text",
+        f"{parse_text_time_sql(f'`{pick}`')} AS pickup_at",
+        f"{parse_text_time_sql(f'`{drop}`')} AS dropoff_at",
     )
 
 
@@ -98,7 +101,7 @@ def pickup_time(df: DataFrame) -> Column:
     """The pickup time of delivered rows as a timestamp, whatever its type."""
     pick = _match(df, "tpep_pickup_datetime")
     dtype = dict((f.name, f.dataType) for f in df.schema.fields)[pick]
-    return convert(F.col(f"`{pick}`"), dtype, T.TimestampNTZType())
+    return F.expr(convert_sql(f"`{pick}`", dtype, T.TimestampNTZType()))
 
 
 def conform_landed(tables: list[DataFrame]) -> DataFrame:

@@ -106,8 +106,8 @@ def start_hourly_window_stream(
         .groupBy(F.window("pickup_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
         .select(
-            instant_to_wall(F.col("window.start")).alias("window_start"),
-            instant_to_wall(F.col("window.end")).alias("window_end"),
+            instant_to_wall("window.start").alias("window_start"),
+            instant_to_wall("window.end").alias("window_end"),
             "trips",
             "revenue",
         )
