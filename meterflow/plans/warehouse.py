@@ -7,7 +7,8 @@ three layers:
   partition (``load_batch=<stamp>``) written with dynamic partition overwrite,
   so a load that dies part-way leaves no visible rows and a rerun with the same
   stamp replaces exactly its own batch. The table schema is kept beside the
-  data in ``_schema`` so that an empty table still has one.
+  data in ``_schema`` so that an empty table still has one, and raw rows
+  kept elsewhere can be adopted in place (``_attached``).
 * ``staging/trips``: typed staging rows partitioned by pickup month. A full
   build replaces the table; an upsert rewrites only the months it touches.
 * ``final``: the database holding the published views, plus stored summaries
@@ -20,6 +21,7 @@ and reads schemas.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,64 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically: to a hidden name, then renamed."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not commit {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+class MetadataLog:
+    """Numbered JSON documents; the highest number is current.
+
+    Table metadata (a schema, a list of adopted paths) is a few hundred
+    bytes, so it is written from the driver through the file system API.
+    Each version appears atomically by rename and is never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        return sorted(int(m.group(1)) for n in list_files(self.spark, self.root) if (m := re.fullmatch(r"v(\d+)\.json", n)))
+
+    def exists(self) -> bool:
+        return bool(self._versions())
+
+    def read(self):
+        versions = self._versions()
+        if not versions:
+            return None
+        return json.loads(read_text(self.spark, f"{self.root}/v{versions[-1]:010d}.json"))
+
+    def write(self, document) -> None:
+        versions = self._versions()
+        nxt = (versions[-1] + 1) if versions else 1
+        write_text(self.spark, f"{self.root}/v{nxt:010d}.json", json.dumps(document))
+
+
 def batch_label(stamp: F.Column) -> F.Column:
     """Partition label of a load batch: its stamp as text, or 'unstamped'."""
     return F.coalesce(F.date_format(stamp, "yyyyMMdd'T'HHmmss"), F.lit(UNSTAMPED_BATCH))
@@ -119,20 +179,26 @@ class RawTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schema_store = VersionedStore(spark, f"{self.root}/_schema")
-        self._attached_store = VersionedStore(spark, f"{self.root}/_attached")
+        self._schema_log = MetadataLog(spark, f"{self.root}/_schema")
+        self._attached_log = MetadataLog(spark, f"{self.root}/_attached")
+        # Table metadata read once per instance and refreshed on its own writes.
+        self._schema_cache: T.StructType | None = None
+        self._attached_cache: list[str] | None = None
 
     def exists(self) -> bool:
-        return self._schema_store.exists()
+        return self._schema_cache is not None or self._schema_log.exists()
 
     def schema(self) -> T.StructType:
-        return self._schema_store.read().schema
+        if self._schema_cache is None:
+            self._schema_cache = T.StructType.fromJson(self._schema_log.read())
+        return self._schema_cache
 
     def create_if_absent(self, schema: T.StructType) -> bool:
         """Create the empty table with ``schema`` unless it exists; True if created."""
         if self.exists():
             return False
-        self._schema_store.write(self.spark.createDataFrame([], schema).coalesce(1))
+        self._schema_log.write(schema.jsonValue())
+        self._schema_cache = schema
         return True
 
     def add_column_if_absent(self, name: str, data_type: T.DataType) -> bool:
@@ -141,7 +207,8 @@ class RawTable:
         if any(f.name == name for f in current.fields):
             return False
         widened = T.StructType(list(current.fields) + [T.StructField(name, data_type, True)])
-        self._schema_store.write(self.spark.createDataFrame([], widened).coalesce(1))
+        self._schema_log.write(widened.jsonValue())
+        self._schema_cache = widened
         return True
 
     def attach(self, path: str) -> None:
@@ -151,12 +218,13 @@ class RawTable:
         this table's own batches); they are never rewritten.
         """
         paths = self.attached() + [path]
-        self._attached_store.write(self.spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1))
+        self._attached_log.write(paths)
+        self._attached_cache = paths
 
     def attached(self) -> list[str]:
-        if not self._attached_store.exists():
-            return []
-        return [r["path"] for r in self._attached_store.read().collect()]
+        if self._attached_cache is None:
+            self._attached_cache = list(self._attached_log.read() or [])
+        return list(self._attached_cache)
 
     def read(self, exclude_batch: str | None = None) -> DataFrame:
         """All committed rows in table columns, optionally leaving out one batch."""

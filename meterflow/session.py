@@ -41,6 +41,24 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/meterflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Session settings the jobs are tuned for. The staging projection (casts and
+# exact metrics for 24 columns) compiles to one large generated method; past
+# 8000 bytes of bytecode the JVM stops compiling such a method to machine
+# code, so Spark is told to fall back to per-operator code at that size.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the runtime SQL settings the jobs are tuned for on a session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session configured as the jobs expect (no web UI)."""
     builder = (
@@ -48,9 +66,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .appName("meterflow")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
