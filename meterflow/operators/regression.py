@@ -2,10 +2,11 @@
 
 The fit of ``fare = intercept + per_mile * distance + per_minute * minutes``
 needs only sums of centred products per group. Group means come from a first
-aggregate (one row per group, so the join back is a broadcast of a bounded
-table), the centred sums from a second, and the normal equations are solved
-in closed form as column expressions. No group is ever collected into one
-task or to the driver.
+aggregate (one row per group; adaptive execution broadcasts it when it
+proves small), the centred sums from a second, and the normal equations are
+solved in closed form as column expressions. Both aggregates combine partial
+sums on the map side, so no group is ever collected into one task or to the
+driver, however large it is.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def least_squares_fit(df: DataFrame, group: str, y: str, x1: str, x2: str) -> Da
     means = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("a").alias("ma"), F.avg("b").alias("mb")
     )
-    centred = rows.join(F.broadcast(means), group).select(
+    centred = rows.join(means, group).select(
         group,
         "n",
         "my",

@@ -3,11 +3,12 @@
 * A full build stages the whole raw table and replaces the staging table.
 * An incremental run stages only raw rows stamped after the staging table's
   newest stamp and upserts them on the trip key.
-* An upsert touches only the pickup months present in its source: those
-  month partitions of the target are read (partition pruning), merged,
-  written to a scratch folder, and then swapped in with dynamic partition
-  overwrite. Ambiguous matches are detected before anything is written, so a
-  failed merge leaves the target as it was.
+* An upsert rewrites only the pickup months where a source row matches a
+  stored row: those partitions are read (partition pruning), merged, written
+  to a scratch folder, and swapped in with dynamic partition overwrite. All
+  other source rows are appended to their months. Ambiguous matches are
+  detected before anything is written, so a failed merge leaves the target as
+  it was.
 * The sixteen required-column checks run after the write; the daily and
   hourly views are published only when all of them pass.
 """
@@ -54,21 +55,42 @@ def rows_since_watermark(table: StagingTable, raw: DataFrame) -> DataFrame:
 def upsert_into_staging(wh: Warehouse, source_staged: DataFrame) -> None:
     """Merge staged rows into the staging table on the trip key.
 
-    Only the pickup months present in the source are read and rewritten. The
-    merged months are written to a scratch folder first, so the replacement
-    never reads a partition it is overwriting.
+    Only pickup months where some source row matches a stored row are read
+    and rewritten: those months are merged, written to a scratch folder and
+    swapped in with dynamic partition overwrite, so the replacement never
+    reads a partition it is overwriting. Source rows of every other month
+    match nothing, so they are appended to their month partitions without
+    rewriting anything. A monthly load of new trips is therefore an append,
+    whatever the size of the table. Ambiguous matches are found before any
+    write, leaving the table unchanged.
     """
     spark = source_staged.sparkSession
     source = with_pickup_month(source_staged)
     months = [r[0] for r in source.select(S.STAGING_PARTITION).distinct().collect()]
     if not months:
         return
-    target = wh.staging.read(with_partition=True).filter(F.col(S.STAGING_PARTITION).isin(months))
-    merged = upsert(target.select(*S.STAGING_COLUMNS), source.select(*S.STAGING_COLUMNS), S.STAGING_KEY)
-    scratch = wh.scratch(f"upsert-{uuid.uuid4().hex[:8]}")
-    with_pickup_month(merged).write.partitionBy(S.STAGING_PARTITION).parquet(scratch)
-    staged_copy = spark.read.schema(wh.staging._schema_with_partition()).parquet(scratch)
-    wh.staging.overwrite_months(staged_copy)
+    stored = wh.staging.read(with_partition=True).filter(F.col(S.STAGING_PARTITION).isin(months))
+    keyed = S.STAGING_KEY + [S.STAGING_PARTITION]
+    matched_months = [
+        r[0]
+        for r in source.select(*keyed)
+        .join(stored.select(*keyed), keyed, "left_semi")
+        .select(S.STAGING_PARTITION)
+        .distinct()
+        .collect()
+    ]
+    if matched_months:
+        in_matched = F.col(S.STAGING_PARTITION).isin(matched_months)
+        target = stored.filter(in_matched).select(*S.STAGING_COLUMNS)
+        merged = upsert(target, source.filter(in_matched).select(*S.STAGING_COLUMNS), S.STAGING_KEY)
+        scratch = wh.scratch(f"upsert-{uuid.uuid4().hex[:8]}")
+        with_pickup_month(merged).write.partitionBy(S.STAGING_PARTITION).parquet(scratch)
+        staged_copy = spark.read.schema(wh.staging._schema_with_partition()).parquet(scratch)
+        wh.staging.overwrite_months(staged_copy)
+        inserts = source.filter(~in_matched)
+    else:
+        inserts = source
+    wh.staging.append(inserts)
 
 
 def incremental_update(wh: Warehouse, raw: DataFrame) -> DataFrame:

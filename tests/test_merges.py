@@ -168,3 +168,16 @@ def test_a_missing_month_is_reported_and_others_land(spark):
     folders = landing.landed_month_folders(spark, f"{wh.root}/landing")
     assert [(name, month) for _, name, month in folders] == [("yellow_tripdata_2024-01.parquet", dt.date(2024, 1, 1))]
     assert spark.read.parquet(folders[0][0]).count() == 22
+
+
+def test_insert_only_upsert_appends_without_rewriting(spark):
+    import glob
+
+    wh = Warehouse.fresh(spark, "test-append")
+    sb.full_build(wh.staging, _batch(spark, STAMP_1, [1, 2, 3]))
+    before = set(glob.glob(f"{wh.staging.root.replace('file:', '')}/pickup_month=*/*.parquet"))
+    new = stage_trips(_batch(spark, STAMP_2, [8, 10]))
+    sb.upsert_into_staging(wh, new)
+    after = set(glob.glob(f"{wh.staging.root.replace('file:', '')}/pickup_month=*/*.parquet"))
+    assert before < after
+    assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8, 10]
