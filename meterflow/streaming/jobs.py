@@ -24,9 +24,16 @@ from meterflow.streaming import staging as st
 FILES_PER_BATCH = 4
 
 
-def _raw_in_load_order(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+def _raw_as_files(spark: SparkSession, data_dir: str, label: str, in_load_order: bool = False) -> Warehouse:
+    """A warehouse whose raw table holds the folder's raw trips as batch files.
+
+    A stream follows the table's own files, so the rows are copied in; with
+    ``in_load_order`` each batch is written by its own job, oldest first, so
+    the stream meets the batches in the order they were loaded (only
+    event-time jobs with a watermark depend on that order).
+    """
     wh = Warehouse.fresh(spark, label)
-    wh.raw.seed(src.raw_trips(spark, data_dir), in_load_order=True)
+    wh.raw.seed(src.raw_trips(spark, data_dir), in_load_order=in_load_order)
     return wh
 
 
@@ -52,7 +59,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table maintained from the raw table read as a stream."""
-    wh = _raw_in_load_order(spark, data_dir, "stream-staging")
+    wh = _raw_as_files(spark, data_dir, "stream-staging")
     q = st.start_staging_stream(wh.raw, wh.staging, f"{wh.root}/_checkpoints/staging", FILES_PER_BATCH)
     q.awaitTermination()
     return wh.staging.read()
@@ -60,18 +67,18 @@ def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming staging job stopped part-way and restarted from its checkpoint."""
-    wh = _raw_in_load_order(spark, data_dir, "stream-restart")
+    wh = _raw_as_files(spark, data_dir, "stream-restart")
     checkpoint = f"{wh.root}/_checkpoints/staging"
-    first = st.start_staging_stream(wh.raw, wh.staging, checkpoint, files_per_batch=2, available_now=False)
+    first = st.start_staging_stream(wh.raw, wh.staging, checkpoint, FILES_PER_BATCH, available_now=False)
     st.stop_after_batches(first, 2)
-    second = st.start_staging_stream(wh.raw, wh.staging, checkpoint, files_per_batch=2, available_now=True)
+    second = st.start_staging_stream(wh.raw, wh.staging, checkpoint, FILES_PER_BATCH, available_now=True)
     second.awaitTermination()
     return wh.staging.read()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary kept current from staged trips arriving as a stream."""
-    wh = _raw_in_load_order(spark, data_dir, "stream-daily")
+    wh = _raw_as_files(spark, data_dir, "stream-daily")
     store = wh.store("final", "daily_summary_table")
     q = st.start_daily_summary_stream(wh.raw, store, f"{wh.root}/_checkpoints/daily", FILES_PER_BATCH)
     q.awaitTermination()
@@ -80,7 +87,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_windows_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event-time windows of trips and revenue; trips later than the watermark dropped."""
-    wh = _raw_in_load_order(spark, data_dir, "stream-windows")
+    wh = _raw_as_files(spark, data_dir, "stream-windows", in_load_order=True)
     out = f"{wh.root}/final/hourly_windows"
     q = st.start_hourly_window_stream(wh.raw, out, f"{wh.root}/_checkpoints/windows", files_per_batch=FILES_PER_BATCH)
     q.awaitTermination()
