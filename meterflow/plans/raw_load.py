@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import schema as S
-from meterflow.operators.merge import high_water_value, insert_only, prune_to_batch_months
+from meterflow.operators.merge import insert_only, prune_to_batch_months
 from meterflow.plans.warehouse import RawTable, batch_label_of
 from meterflow.sources.conform import conform_by_name, stamp_load
 
@@ -67,7 +67,8 @@ def ingest(
 
     ``batch`` carries raw columns and the stamp ``load_ts``. The table is
     created if absent and the stamp column added if missing. A stamp not later
-    than every other batch's stamp is rejected. ``before_write`` may wrap the
+    than every other batch's stamp is rejected; the check reads table metadata,
+    not rows. ``before_write`` may wrap the
     rows just before they are written (used by recovery drills). Returns the
     rows the load decided to append (lazily).
     """
@@ -75,7 +76,7 @@ def ingest(
     table.add_column_if_absent(S.LOAD_STAMP, S.RAW_SCHEMA[S.LOAD_STAMP].dataType)
     label = batch_label_of(load_ts)
     stored = table.read(exclude_batch=label)
-    newest = high_water_value(stored, S.LOAD_STAMP)
+    newest = table.newest_stamp(exclude_batch=label)
     if newest is not None and load_ts <= newest:
         raise StaleStampError(f"load stamp {load_ts} is not later than the raw table's newest stamp {newest}")
     lookup = prune_to_batch_months(stored.select(*S.RAW_KEY), batch, "tpep_pickup_datetime")

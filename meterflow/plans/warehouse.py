@@ -215,17 +215,48 @@ class RawTable:
         """Adopt existing raw rows at ``path`` in place, without copying them.
 
         The rows become part of every read of the table (as loaded before
-        this table's own batches); they are never rewritten.
+        this table's own batches); they are never rewritten. Their newest load
+        stamp is read once here and kept in the table metadata, so later loads
+        check their stamp without scanning the adopted rows.
         """
-        paths = self.attached() + [path]
-        self._attached_log.write(paths)
-        self._attached_cache = paths
+        adopted = self._conformed(path, self.schema())
+        newest = adopted.agg(F.max(S.LOAD_STAMP).alias("m")).first()["m"] if S.LOAD_STAMP in adopted.columns else None
+        entries = self._attached_entries() + [{"path": path, "newest": None if newest is None else newest.isoformat()}]
+        self._attached_log.write(entries)
+        self._attached_cache = entries
 
-    def attached(self) -> list[str]:
+    def _attached_entries(self) -> list[dict]:
         if self._attached_cache is None:
             self._attached_cache = list(self._attached_log.read() or [])
         return list(self._attached_cache)
 
+    def attached(self) -> list[str]:
+        return [e["path"] for e in self._attached_entries()]
+
+    def newest_stamp(self, exclude_batch: str | None = None):
+        """Newest load stamp in the table, from metadata only (None when unstamped).
+
+        Own batches carry their stamp in the partition name (whole seconds);
+        adopted rows carry the newest stamp recorded when they were attached.
+        """
+        import datetime as dt
+
+        stamps = [dt.datetime.fromisoformat(e["newest"]) for e in self._attached_entries() if e.get("newest")]
+        for label in self.batches():
+            if label in (UNSTAMPED_BATCH, exclude_batch):
+                continue
+            stamps.append(dt.datetime.strptime(label, "%Y%m%dT%H%M%S"))
+        return max(stamps) if stamps else None
+
+    def _conformed(self, path: str, table_schema: T.StructType) -> DataFrame:
+        adopted = self.spark.read.parquet(path)
+        have = {c.lower(): c for c in adopted.columns}
+        cols = [
+            (F.col(f"`{have[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in table_schema.fields
+        ]
+        return adopted.select(*cols)
+
     def read(self, exclude_batch: str | None = None) -> DataFrame:
         """All committed rows in table columns, optionally leaving out one batch."""
         table_schema = self.schema()
@@ -235,13 +266,7 @@ class RawTable:
             df = df.filter(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
         df = df.select(*table_schema.fieldNames())
         for path in self.attached():
-            adopted = self.spark.read.parquet(path)
-            have = {c.lower(): c for c in adopted.columns}
-            cols = [
-                (F.col(f"`{have[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in have else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in table_schema.fields
-            ]
-            df = adopted.select(*cols).unionByName(df)
+            df = self._conformed(path, table_schema).unionByName(df)
         return df
 
     def batches(self) -> list[str]:

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow import schema as S
-from meterflow.operators.merge import high_water_value
 from meterflow.plans.jobs import LANDING_FIRST, LANDING_LAST
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources import landing
@@ -40,13 +39,14 @@ def _raw_as_files(spark: SparkSession, data_dir: str, label: str, in_load_order:
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed monthly files ingested into the raw table as a stream of arrivals."""
     wh = Warehouse.fresh(spark, "stream-raw")
-    wh.raw.seed(src.raw_trips(spark, data_dir))
+    wh.raw.create_if_absent(S.RAW_SCHEMA)
+    wh.raw.attach(src.table_path(data_dir, "raw_trips"))
     landing_root = f"{wh.root}/landing"
     manifest = landing.month_manifest(spark, LANDING_FIRST, LANDING_LAST)
     landing.land_months(
         src.landed_tables(spark, data_dir), manifest, src.landed_files(spark, data_dir), landing_root, overwrite=True
     ).collect()
-    newest = high_water_value(wh.raw.read(), S.LOAD_STAMP)
+    newest = wh.raw.newest_stamp()
     first = dt.datetime.now().replace(microsecond=0)
     if newest is not None and first <= newest:
         first = newest.replace(microsecond=0) + dt.timedelta(seconds=1)
