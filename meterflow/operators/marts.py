@@ -321,3 +321,16 @@ def zone_flow_balance_daily(staged: DataFrame) -> DataFrame:
         .agg(F.sum("pickup").cast("bigint").alias("pickups"), F.sum("dropoff").cast("bigint").alias("dropoffs"))
     )
     return flows.withColumn("net_flow", F.col("pickups") - F.col("dropoffs"))
+
+
+def hourly_zone_demand(staged: DataFrame) -> DataFrame:
+    """Staged pickups per pickup zone and hour of day across all dates.
+
+    A demand map for dispatch: trips, mean duration and mean fare for every
+    (zone, hour) that holds a staged trip.
+    """
+    return staged.groupBy("pu_location_id", hour_of_day("tpep_pickup_datetime").alias("trip_hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("trip_duration").alias("avg_trip_duration"),
+        F.avg("fare_amount").alias("avg_fare"),
+    )

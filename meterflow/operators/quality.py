@@ -84,3 +84,18 @@ def quality_gate(staged: DataFrame, columns: list[str] | None = None) -> DataFra
     if failures:
         raise QualityCheckFailed(failures)
     return report
+
+
+def not_null_report_by_vendor(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The not-null report per vendor (trips without a vendor form one group).
+
+    Shows which vendor's feed sends incomplete records.
+    """
+    cols = columns or S.REQUIRED_COLUMNS
+    wide = staged.groupBy(F.col("vendor_id").alias("__vendor")).agg(
+        F.count(F.lit(1)).alias("staged_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+    )
+    long = wide.unpivot(["__vendor", "staged_rows"], cols, "column_name", "failures")
+    return long.select(
+        F.col("__vendor").alias("vendor_id"), "column_name", F.col("failures").cast("bigint").alias("failures"), "staged_rows"
+    )

@@ -195,6 +195,11 @@ def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sb.failing_staged_rows(wh)
 
 
+def quality_report_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen NULL checks per vendor, with each vendor's staged rows."""
+    return quality.not_null_report_by_vendor(staged(spark, data_dir))
+
+
 def quality_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen NULL checks per pickup month."""
     return quality.not_null_report_by_month(staged(spark, data_dir))
@@ -332,6 +337,10 @@ def hourly_speed_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.hourly_speed_median(staged(spark, data_dir))
 
 
+def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.hourly_zone_demand(staged(spark, data_dir))
+
+
 def zone_flow_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.zone_flow_balance_daily(staged(spark, data_dir))
 
