@@ -90,7 +90,11 @@ def insert_only(batch: DataFrame, target: DataFrame, keys: list[str], null_safe:
         right = stored.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
         cond = reduce(lambda a, b: a & b, [batch[k].eqNullSafe(right[f"__k_{k}"]) for k in keys])
         return batch.join(right, cond, "left_anti")
-    return batch.join(stored, keys, "left_anti")
+    # Rows with a NULL key part can never match. Keeping them out of the join
+    # stops them from all hashing to one shuffle partition.
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    matched_side = batch.filter(complete).join(stored.filter(complete), keys, "left_anti")
+    return matched_side.unionByName(batch.filter(~complete))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,17 +108,24 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     The result is the union of three disjoint parts: unmatched stored rows,
     matched stored rows replaced by their source row, and unmatched source rows.
     """
-    src_counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__src_n"))
-    ambiguous = target.select(*keys).join(src_counts.filter(F.col("__src_n") > 1), keys, "left_semi")
+    # Rows with a NULL key part never match: source ones are inserted and
+    # stored ones kept, without being shuffled by key (where they would all
+    # hash to one partition).
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    src_c, src_n = source.filter(complete), source.filter(~complete)
+    tgt_c, tgt_n = target.filter(complete), target.filter(~complete)
+
+    src_counts = src_c.groupBy(*keys).agg(F.count(F.lit(1)).alias("__src_n"))
+    ambiguous = tgt_c.select(*keys).join(src_counts.filter(F.col("__src_n") > 1), keys, "left_semi")
     if ambiguous.limit(1).count() > 0:
         raise AmbiguousMergeError("several source rows match one target row on " + ", ".join(keys))
 
     cols = source.columns
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    target_counts = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("__tgt_n"))
-    with_counts = source.join(target_counts, keys, "left")
+    kept = tgt_c.join(src_c.select(*keys), keys, "left_anti").select(*cols).unionByName(tgt_n.select(*cols))
+    target_counts = tgt_c.groupBy(*keys).agg(F.count(F.lit(1)).alias("__tgt_n"))
+    with_counts = src_c.join(target_counts, keys, "left")
     # A source row replaces each of the stored rows it matches, or is inserted
     # once when it matches none.
     copies = F.greatest(F.coalesce(F.col("__tgt_n"), F.lit(0)), F.lit(1)).cast("int")
     replaced_or_new = with_counts.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*cols)
-    return kept.select(*cols).unionByName(replaced_or_new)
+    return kept.unionByName(replaced_or_new).unionByName(src_n.select(*cols))

@@ -71,10 +71,12 @@ def upsert_into_staging(wh: Warehouse, source_staged: DataFrame) -> None:
         return
     stored = wh.staging.read(with_partition=True).filter(F.col(S.STAGING_PARTITION).isin(months))
     keyed = S.STAGING_KEY + [S.STAGING_PARTITION]
+    complete = F.col("vendor_id").isNotNull()
     matched_months = [
         r[0]
-        for r in source.select(*keyed)
-        .join(stored.select(*keyed), keyed, "left_semi")
+        for r in source.filter(complete)
+        .select(*keyed)
+        .join(stored.filter(complete).select(*keyed), keyed, "left_semi")
         .select(S.STAGING_PARTITION)
         .distinct()
         .collect()
