@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -98,10 +99,25 @@ def upsert_into_staging(wh: Warehouse, source_staged: DataFrame) -> None:
 def incremental_update(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Stage raw rows newer than the staging watermark and upsert them.
 
+    The upsert commits in more than one step (rewritten months, then appended
+    rows), so the watermark it starts from is recorded before anything is
+    written and marked done afterwards. A rerun after a failure finds the
+    unfinished record and selects the same raw rows again instead of trusting
+    a watermark that a partly committed run may already have advanced; rows
+    applied the first time then match themselves and are rewritten to the
+    same values.
+
     Returns the staged source rows (lazily), e.g. to find the days they touch.
     """
-    source = stage_trips(rows_since_watermark(wh.staging, raw))
+    last = wh.staging.runs.read()
+    if last is not None and not last.get("done"):
+        mark = None if last["after"] is None else dt.datetime.fromisoformat(last["after"])
+    else:
+        mark = staging_watermark(wh.staging)
+    wh.staging.runs.write({"after": None if mark is None else mark.isoformat(), "done": False})
+    source = stage_trips(newer_than(raw, S.LOAD_STAMP, mark))
     upsert_into_staging(wh, source)
+    wh.staging.runs.write({"after": None if mark is None else mark.isoformat(), "done": True})
     return source
 
 

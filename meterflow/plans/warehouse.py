@@ -329,6 +329,7 @@ class StagingTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.runs = MetadataLog(spark, f"{self.root}/_runs")
 
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.root}/_SUCCESS") or bool(

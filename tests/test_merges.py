@@ -181,3 +181,17 @@ def test_insert_only_upsert_appends_without_rewriting(spark):
     after = set(glob.glob(f"{wh.staging.root.replace('file:', '')}/pickup_month=*/*.parquet"))
     assert before < after
     assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8, 10]
+
+
+def test_rerun_after_a_stopped_upsert_applies_every_row(spark):
+    from meterflow.plans.warehouse import MetadataLog
+
+    wh = Warehouse.fresh(spark, "test-rerun-upsert")
+    sb.full_build(wh.staging, _batch(spark, STAMP_1, [1, 2]))
+    raw = _batch(spark, STAMP_1, [1, 2]).unionByName(_batch(spark, STAMP_2, [3, 8]))
+    # A run that recorded its watermark, committed part of its rows and stopped.
+    MetadataLog(spark, f"{wh.staging.root}/_runs").write({"after": STAMP_1.isoformat(), "done": False})
+    sb.upsert_into_staging(wh, stage_trips(_batch(spark, STAMP_2, [3])))
+    sb.incremental_update(wh, raw)
+    assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8]
+    assert wh.staging.runs.read()["done"] is True
