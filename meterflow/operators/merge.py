@@ -105,8 +105,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     rows stay. NULL key parts never match. Several source rows matching one
     stored row raise :class:`AmbiguousMergeError` before anything is written.
 
-    The result is the union of three disjoint parts: unmatched stored rows,
-    matched stored rows replaced by their source row, and unmatched source rows.
+    The result is the union of disjoint parts: unmatched stored rows, matched
+    stored rows replaced by their source row, and unmatched source rows.
     """
     # Rows with a NULL key part never match: source ones are inserted and
     # stored ones kept, without being shuffled by key (where they would all
@@ -121,11 +121,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
         raise AmbiguousMergeError("several source rows match one target row on " + ", ".join(keys))
 
     cols = source.columns
+    stored_keys = tgt_c.select(*keys)
     kept = tgt_c.join(src_c.select(*keys), keys, "left_anti").select(*cols).unionByName(tgt_n.select(*cols))
-    target_counts = tgt_c.groupBy(*keys).agg(F.count(F.lit(1)).alias("__tgt_n"))
-    with_counts = src_c.join(target_counts, keys, "left")
-    # A source row replaces each of the stored rows it matches, or is inserted
-    # once when it matches none.
-    copies = F.greatest(F.coalesce(F.col("__tgt_n"), F.lit(0)), F.lit(1)).cast("int")
-    replaced_or_new = with_counts.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*cols)
-    return kept.unionByName(replaced_or_new).unionByName(src_n.select(*cols))
+    # Each stored row with a match becomes a copy of its source row: a join of
+    # the stored keys with the source, so a key held by many stored rows is
+    # split across tasks by adaptive skew handling, never built in one task.
+    replaced = stored_keys.join(src_c, keys, "inner").select(*cols)
+    inserted = src_c.join(stored_keys, keys, "left_anti").select(*cols)
+    return kept.unionByName(replaced).unionByName(inserted).unionByName(src_n.select(*cols))
