@@ -262,106 +262,132 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: trips, revenue, tips, mean distance and mean duration."""
     return marts.monthly_summary(staged(spark, data_dir))
 
 
 def daily_summary_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary split by vendor; trips without a vendor form their own group."""
     return marts.daily_summary_by_vendor(staged(spark, data_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand by weekday (1 = Monday) and pickup hour: trips, mean duration, revenue."""
     return marts.weekday_hour_profile(staged(spark, data_dir))
 
 
 def pickup_zone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips, revenue and mean distance for every pickup zone."""
     return marts.pickup_zone_daily(staged(spark, data_dir))
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, means and revenue of every directed pickup-to-dropoff zone pair."""
     return marts.route_summary(staged(spark, data_dir))
 
 
 def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest zone pairs of each pickup month, ties broken by zone numbers."""
     return marts.top_routes_by_month(staged(spark, data_dir))
 
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and tipping per payment type."""
     return marts.payment_type_summary(staged(spark, data_dir))
 
 
 def fee_breakdown_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sums of every charge and how far totals differ from their parts."""
     return marts.fee_breakdown_daily(staged(spark, data_dir))
 
 
 def tip_ratio_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping of card-paid trips per pickup hour."""
     return marts.tip_ratio_by_hour(staged(spark, data_dir))
 
 
 def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips per five-minute duration bin (last bin open) with shares."""
     return marts.trip_duration_histogram(staged(spark, data_dir))
 
 
 def trip_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips per one-mile distance bin with mean fare and duration."""
     return marts.trip_distance_histogram(staged(spark, data_dir))
 
 
 def passenger_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips per recorded passenger count, no count as its own group."""
     return marts.passenger_count_profile(staged(spark, data_dir))
 
 
 def store_forward_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips held in vehicle memory before sending, per pickup month and vendor."""
     return marts.store_forward_share(staged(spark, data_dir))
 
 
 def vendor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's trips, revenue and share of the month's trips."""
     return marts.vendor_monthly_share(staged(spark, data_dir))
 
 
 def airport_pickup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume and revenue of trips charged the airport fee."""
     return marts.airport_pickup_daily(staged(spark, data_dir))
 
 
 def ratecode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean fare, mean distance and revenue per rate code."""
     return marts.ratecode_summary(staged(spark, data_dir))
 
 
 def pickup_zone_rank_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pickup zone ranked by trips within its month (ties share a rank)."""
     return marts.pickup_zone_rank_monthly(staged(spark, data_dir))
 
 
 def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with its month-to-date running total."""
     return marts.daily_revenue_running_total(staged(spark, data_dir))
 
 
 def hourly_speed_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and maximum of whole-mph speed per pickup hour."""
     return marts.hourly_speed_median(staged(spark, data_dir))
 
 
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged pickups, mean duration and mean fare per pickup zone and hour of day."""
     return marts.hourly_zone_demand(staged(spark, data_dir))
 
 
 def zone_flow_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickups, dropoffs and net vehicle flow for every zone."""
     return marts.zone_flow_balance_daily(staged(spark, data_dir))
 
 
 def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile fare per day (rank error under 1%)."""
     return sketches.daily_fare_quantiles(staged(spark, data_dir))
 
 
 def approx_distinct_routes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct zone pairs served per day (HyperLogLog, about 1% error)."""
     return sketches.daily_distinct_routes(staged(spark, data_dir))
 
 
 def approx_zone_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones holding at least five percent of their month's trips."""
     return sketches.zone_heavy_hitters(staged(spark, data_dir))
 
 
 def fare_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fare per mile and per minute for each rate code."""
     return regression.fare_rate_fit(staged(spark, data_dir))
 
 
 def sampled_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable one-percent Bernoulli sample of staged trips for manual audit."""
     return sampling.audit_sample(staged(spark, data_dir))
 
 
@@ -369,17 +395,21 @@ def sampled_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip keys held by several raw rows: copies, distinct versions and stamps."""
     return profiles.duplicate_keys(src.raw_trips(spark, data_dir))
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and share of every raw column."""
     return profiles.null_profile(src.raw_trips(spark, data_dir))
 
 
 def dropped_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered trips whose corrected values an insert-only load would drop."""
     return profiles.dropped_corrections(_redelivered(spark, data_dir), src.raw_trips(spark, data_dir))
 
 
 def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stamped raw batch: trips on time, late, dated after the load, and other."""
     return profiles.load_lag_profile(src.raw_trips(spark, data_dir))
 
