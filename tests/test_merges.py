@@ -195,3 +195,18 @@ def test_rerun_after_a_stopped_upsert_applies_every_row(spark):
     sb.incremental_update(wh, raw)
     assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8]
     assert wh.staging.runs.read()["done"] is True
+
+
+def test_listing_a_landing_folder_reads_metadata_only(spark):
+    wh = Warehouse.fresh(spark, "test-listing")
+    delivered = raw_edge_rows(spark).drop(S.LOAD_STAMP).withColumn(
+        "source_file", F.lit("landing/yellow/yellow_tripdata_2024-01.parquet")
+    )
+    manifest = landing.month_manifest(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 1))
+    landing.land_months([delivered], manifest, spark.createDataFrame([], "file_name string"), f"{wh.root}/landing")
+    listing = landing.list_landing_folder(spark, f"{wh.root}/landing")
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(listing._jdf.queryExecution(), "formatted")
+    assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    rows = listing.collect()
+    assert rows and all(r["size_bytes"] >= 0 and r["modified_at"] is not None for r in rows)
+    assert any(r["file_name"].endswith(".parquet") for r in rows)
