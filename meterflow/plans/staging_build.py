@@ -37,10 +37,26 @@ HOURLY_VIEW = "hourly_patterns"
 def full_build(table: StagingTable, raw: DataFrame) -> None:
     """Replace the staging table with the staged rows of ``raw``."""
     table.replace(with_pickup_month(stage_trips(raw)))
+    table.runs.write({"done": True, "watermark_known": False})
+
+
+def _iso(v):
+    return None if v is None else v.isoformat()
+
+
+def _parse(v):
+    return None if v is None else dt.datetime.fromisoformat(v)
 
 
 def staging_watermark(table: StagingTable):
-    """Newest load stamp in the staging table; None when empty or unstamped."""
+    """Newest load stamp in the staging table; None when empty or unstamped.
+
+    Taken from the run log when the last run recorded it; otherwise (after a
+    full build or a direct upsert) the stamp column is scanned once.
+    """
+    last = table.runs.read()
+    if last and last.get("done") and last.get("watermark_known"):
+        return _parse(last.get("watermark"))
     return high_water_value(table.read(), "_etl_extract_dt")
 
 
@@ -94,6 +110,7 @@ def upsert_into_staging(wh: Warehouse, source_staged: DataFrame) -> None:
     else:
         inserts = source
     wh.staging.append(inserts)
+    wh.staging.runs.write({"done": True, "watermark_known": False})
 
 
 def incremental_update(wh: Warehouse, raw: DataFrame) -> DataFrame:
@@ -101,7 +118,9 @@ def incremental_update(wh: Warehouse, raw: DataFrame) -> DataFrame:
 
     The upsert commits in more than one step (rewritten months, then appended
     rows), so the watermark it starts from is recorded before anything is
-    written and marked done afterwards. A rerun after a failure finds the
+    written and marked done afterwards, together with the new watermark (the
+    newest stamp of the run's own rows), so the next run needs no scan of the
+    staging table. A rerun after a failure finds the
     unfinished record and selects the same raw rows again instead of trusting
     a watermark that a partly committed run may already have advanced; rows
     applied the first time then match themselves and are rewritten to the
@@ -111,13 +130,17 @@ def incremental_update(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """
     last = wh.staging.runs.read()
     if last is not None and not last.get("done"):
-        mark = None if last["after"] is None else dt.datetime.fromisoformat(last["after"])
+        mark = _parse(last.get("after"))
     else:
         mark = staging_watermark(wh.staging)
-    wh.staging.runs.write({"after": None if mark is None else mark.isoformat(), "done": False})
+    wh.staging.runs.write({"after": _iso(mark), "done": False})
     source = stage_trips(newer_than(raw, S.LOAD_STAMP, mark))
+    newest_in_source = high_water_value(source, "_etl_extract_dt")
     upsert_into_staging(wh, source)
-    wh.staging.runs.write({"after": None if mark is None else mark.isoformat(), "done": True})
+    stamps = [v for v in (mark, newest_in_source) if v is not None]
+    wh.staging.runs.write(
+        {"after": _iso(mark), "done": True, "watermark_known": True, "watermark": _iso(max(stamps) if stamps else None)}
+    )
     return source
 
 

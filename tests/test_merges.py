@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow import schema as S
 from meterflow.operators.merge import AmbiguousMergeError, newer_than, upsert
-from meterflow.operators.staging import stage_trips
+from meterflow.operators.staging import stage_trips, with_pickup_month
 from meterflow.plans import raw_load
 from meterflow.plans import staging_build as sb
 from meterflow.plans.warehouse import Warehouse
@@ -191,7 +191,7 @@ def test_rerun_after_a_stopped_upsert_applies_every_row(spark):
     raw = _batch(spark, STAMP_1, [1, 2]).unionByName(_batch(spark, STAMP_2, [3, 8]))
     # A run that recorded its watermark, committed part of its rows and stopped.
     MetadataLog(spark, f"{wh.staging.root}/_runs").write({"after": STAMP_1.isoformat(), "done": False})
-    sb.upsert_into_staging(wh, stage_trips(_batch(spark, STAMP_2, [3])))
+    wh.staging.append(with_pickup_month(stage_trips(_batch(spark, STAMP_2, [3]))))
     sb.incremental_update(wh, raw)
     assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8]
     assert wh.staging.runs.read()["done"] is True
@@ -210,3 +210,13 @@ def test_listing_a_landing_folder_reads_metadata_only(spark):
     rows = listing.collect()
     assert rows and all(r["size_bytes"] >= 0 and r["modified_at"] is not None for r in rows)
     assert any(r["file_name"].endswith(".parquet") for r in rows)
+
+
+def test_watermark_is_carried_by_the_run_log(spark):
+    wh = Warehouse.fresh(spark, "test-watermark-log")
+    sb.full_build(wh.staging, _batch(spark, STAMP_1, [1, 2]))
+    assert wh.staging.runs.read() == {"done": True, "watermark_known": False}
+    sb.incremental_update(wh, _batch(spark, STAMP_1, [1, 2]).unionByName(_batch(spark, STAMP_2, [3])))
+    record = wh.staging.runs.read()
+    assert record["watermark_known"] and record["watermark"] == STAMP_2.isoformat()
+    assert sb.staging_watermark(wh.staging) == STAMP_2
