@@ -19,8 +19,10 @@ from meterflow.sources import tables as src
 from meterflow.streaming import ingest
 from meterflow.streaming import staging as st
 
-# Raw files taken per micro-batch when following the raw table.
-FILES_PER_BATCH = 4
+# Raw files taken per micro-batch when following the raw table, and a smaller
+# step for the restart job so that it stops with work left to resume.
+FILES_PER_BATCH = 8
+RESTART_FILES_PER_BATCH = 4
 
 
 def _raw_as_files(spark: SparkSession, data_dir: str, label: str, in_load_order: bool = False) -> Warehouse:
@@ -69,9 +71,9 @@ def stream_restart_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming staging job stopped part-way and restarted from its checkpoint."""
     wh = _raw_as_files(spark, data_dir, "stream-restart")
     checkpoint = f"{wh.root}/_checkpoints/staging"
-    first = st.start_staging_stream(wh.raw, wh.staging, checkpoint, FILES_PER_BATCH, available_now=False)
+    first = st.start_staging_stream(wh.raw, wh.staging, checkpoint, RESTART_FILES_PER_BATCH, available_now=False)
     st.stop_after_batches(first, 2)
-    second = st.start_staging_stream(wh.raw, wh.staging, checkpoint, FILES_PER_BATCH, available_now=True)
+    second = st.start_staging_stream(wh.raw, wh.staging, checkpoint, RESTART_FILES_PER_BATCH, available_now=True)
     second.awaitTermination()
     return wh.staging.read()
 
