@@ -114,8 +114,16 @@ class MetadataLog:
 
 
 def batch_label(stamp: F.Column) -> F.Column:
-    """Partition label of a load batch: its stamp as text, or 'unstamped'."""
-    return F.coalesce(F.date_format(stamp, "yyyyMMdd'T'HHmmss"), F.lit(UNSTAMPED_BATCH))
+    """Partition label of a load batch: its stamp as text, or 'unstamped'.
+
+    Built from the calendar fields, which ignore the session time zone
+    (``date_format`` would shift a zone-less time inside a daylight-saving gap).
+    """
+    text = F.format_string(
+        "%04d%02d%02dT%02d%02d%02d",
+        F.year(stamp), F.month(stamp), F.dayofmonth(stamp), F.hour(stamp), F.minute(stamp), F.second(stamp),
+    )
+    return F.when(stamp.isNull(), F.lit(UNSTAMPED_BATCH)).otherwise(text)
 
 
 def batch_label_of(stamp) -> str:
@@ -183,7 +191,7 @@ class RawTable:
         self._attached_log = MetadataLog(spark, f"{self.root}/_attached")
         # Table metadata read once per instance and refreshed on its own writes.
         self._schema_cache: T.StructType | None = None
-        self._attached_cache: list[str] | None = None
+        self._attached_cache: list[dict] | None = None
 
     def exists(self) -> bool:
         return self._schema_cache is not None or self._schema_log.exists()

@@ -220,3 +220,14 @@ def test_watermark_is_carried_by_the_run_log(spark):
     record = wh.staging.runs.read()
     assert record["watermark_known"] and record["watermark"] == STAMP_2.isoformat()
     assert sb.staging_watermark(wh.staging) == STAMP_2
+
+
+def test_batch_labels_ignore_the_session_zone(spark, new_york):
+    from meterflow.plans.warehouse import batch_label, batch_label_of
+
+    df = spark.createDataFrame([("2024-03-10 02:30:07",), (None,)], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("t")
+    )
+    labels = [r[0] for r in df.select(batch_label(F.col("t"))).collect()]
+    assert labels == ["20240310T023007", "unstamped"]
+    assert batch_label_of(dt.datetime(2024, 3, 10, 2, 30, 7)) == labels[0]
