@@ -93,4 +93,4 @@ def stream_hourly_windows_late(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{wh.root}/final/hourly_windows"
     q = st.start_hourly_window_stream(wh.raw, out, f"{wh.root}/_checkpoints/windows", files_per_batch=FILES_PER_BATCH)
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(st.HOURLY_WINDOW_SCHEMA).parquet(out)

@@ -26,6 +26,11 @@ from meterflow.operators.staging import stage_trips, with_pickup_month
 from meterflow.plans.warehouse import RawTable, StagingTable, VersionedStore
 
 
+# Rows written by the hourly window stream; also read with it, so an empty
+# sink (no window closed yet) still has a schema.
+HOURLY_WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double"
+
+
 def staged_stream(raw: RawTable, files_per_batch: int | None = None) -> DataFrame:
     """Staging rows of the raw table, as a stream."""
     return stage_trips(raw.stream(files_per_batch))
