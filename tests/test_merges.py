@@ -231,3 +231,18 @@ def test_batch_labels_ignore_the_session_zone(spark, new_york):
     labels = [r[0] for r in df.select(batch_label(F.col("t"))).collect()]
     assert labels == ["20240310T023007", "unstamped"]
     assert batch_label_of(dt.datetime(2024, 3, 10, 2, 30, 7)) == labels[0]
+
+
+def test_late_trip_restates_its_day_in_the_stored_summary(spark):
+    from meterflow.operators import marts
+
+    wh = Warehouse.fresh(spark, "test-late-trip")
+    early = _batch(spark, STAMP_1, [1, 2, 21])
+    sb.full_build(wh.staging, early)
+    store = wh.store("final", "daily")
+    store.write(marts.daily_summary(wh.staging.read()))
+    late = _batch(spark, STAMP_2, [3])
+    source = sb.incremental_update(wh, early.unionByName(late))
+    sb.refresh_daily_summary(wh, store, source)
+    days = {r["trip_date"].date(): r["total_trips"] for r in store.read().collect()}
+    assert days == {dt.date(2024, 1, 15): 3, dt.date(2024, 3, 10): 1}
