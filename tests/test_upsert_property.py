@@ -47,3 +47,21 @@ def test_upsert_matches_brute_force(spark, target, source):
         return
     got = Counter(tuple(r) for r in upsert(t_df, s_df, ["k1", "k2"]).collect())
     assert got == expected
+
+
+def brute_force_insert_only(batch, stored, null_safe):
+    if null_safe:
+        stored_keys = {(s[0], s[1]) for s in stored}
+        return Counter(b for b in batch if (b[0], b[1]) not in stored_keys)
+    stored_keys = {(s[0], s[1]) for s in stored if complete(s)}
+    return Counter(b for b in batch if not complete(b) or (b[0], b[1]) not in stored_keys)
+
+
+@settings(max_examples=30, deadline=None)
+@given(rows, rows, st.booleans())
+def test_insert_only_matches_brute_force(spark, batch, stored, null_safe):
+    from meterflow.operators.merge import insert_only
+
+    schema = "k1 int, k2 int, v int"
+    got = insert_only(spark.createDataFrame(batch, schema), spark.createDataFrame(stored, schema), ["k1", "k2"], null_safe)
+    assert Counter(tuple(r) for r in got.collect()) == brute_force_insert_only(batch, stored, null_safe)
