@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.session import new_run_dir
@@ -63,5 +63,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             yield batch.slice(start)
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """``df``, marked to be sent to every task if it has few rows; count it cheaply, from a stored table."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` less the rows whose id is in ``ids`` (one column ``id``); NULL counts as an id."""
+    gone = broadcast_if_small(stored(ids.select("id").distinct(), "ids"))
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["id"]), "left_anti")

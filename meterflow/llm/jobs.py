@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, licences
+from meterflow.llm import bpe, decontaminate, licences, quality, secrets
+from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
 
@@ -56,3 +57,40 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.concat(labels("notices"), "declared")).alias("labels"),
         "score",
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts per document, and whether it is kept given the failures of its source."""
+    judged = quality.judge(read_table(spark, data_dir, "documents"))
+    return judged.select(F.col("id").alias("doc_id"), "m.*", "base_failed", "kept", F.col("host").alias("source"), "host_rate")
+
+
+#: The kinds of secret that every report counts apart.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of secrets per document, each distinct text scanned once."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.findings(docs, stored(secrets.scan_unseen(docs), "secrets"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(count(kind).alias(f"n_{kind}") for kind in COUNTED_SECRETS),
+        F.sha2(places(F.filter("found", lambda x: x["kind"].isin(*COUNTED_SECRETS))).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("found")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items whose passages a document holds, and how many of its words they cover."""
+    leaks = decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
