@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import stored, without_ids
+from meterflow.llm.frames import let, split_words, stored, without_ids
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Benchmark windows in one broadcast table, about 200 bytes each.
 WINDOWS_A_BLOCK = 400_000
@@ -23,15 +23,41 @@ WINDOWS_A_BLOCK = 400_000
 
 def words_of(text: Column) -> Column:
     """Words with A-Z in lower case; all characters beyond ASCII belong to words."""
-    folded = F.translate(F.coalesce(text.cast("string"), F.lit("")), UPPER, LOWER)
-    return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    # The faster function would fold other alphabets too.
+    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return split_words(folded, BETWEEN)
+
+
+def run_hashes(words: Column, size: int) -> Column:
+    """A hash of every run of ``size`` words, by its first place.
+
+    Hashes of runs of 1, 2, 4 ... words are joined to the size asked for, so the
+    work for a place grows with the size's logarithm. The last ``size`` - 1
+    places are of no use: their runs are cut off.
+    """
+
+    def joined(left: Column, right: Column, step: int) -> Column:
+        return F.transform(left, lambda x, i: F.xxhash64(x, F.get(right, i + step)))
+
+    def grow(level: Column, width: int, made: Column | None, so_far: int) -> Column:
+        if size & width:
+            if made is not None:
+                return let(joined(made, level, so_far), lambda m: further(level, width, m, so_far + width))
+            return further(level, width, level, width)
+        return further(level, width, made, so_far)
+
+    def further(level: Column, width: int, made: Column | None, so_far: int) -> Column:
+        return made if so_far == size else let(joined(level, level, width), lambda x: grow(x, 2 * width, made, so_far))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda x: grow(x, 1, None, 0))
 
 
 def windows(words: Column, size: int) -> Column:
     """Every run of ``size`` words as a struct of its size, first place (from 1) and hash."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
+    whole = lambda runs: F.slice(runs, 1, F.greatest(F.size(runs) - (size - 1), F.lit(0)))
     return F.transform(
-        starts, lambda at: F.struct(F.lit(size).alias("size"), at.alias("at"), F.xxhash64(F.slice(words, at, size)).alias("hash"))
+        let(run_hashes(words, size), whole), lambda x, i: F.struct(F.lit(size).alias("size"), (i + 1).alias("at"), x.alias("hash"))
     )
 
 
@@ -41,12 +67,10 @@ def benchmark_windows(benchmark: DataFrame, size: int, id_col: str, text_col: st
     An item of fewer words than ``size`` is one window; one without words has none.
     """
     items = benchmark.select(benchmark[id_col].cast("string").alias("item"), words_of(benchmark[text_col]).alias("words"))
-    full = F.size("words") >= size
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    cut = F.transform(starts, lambda at: F.slice("words", at, size))
-    each = items.where(F.size("words") > 0).select("item", F.explode(F.when(full, cut).otherwise(F.array("words"))).alias("window"))
-    by_window = each.groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    return by_window.select(F.size("window").alias("size"), F.xxhash64("window").alias("hash"), "window", "items")
+    short = [F.when(F.size("words") == k, windows(F.col("words"), k)) for k in range(1, size)]
+    each = items.select("item", "words", F.explode(F.coalesce(*short, windows(F.col("words"), size))).alias("w"))
+    window = F.slice("words", F.col("w.at"), F.col("w.size")).alias("window")
+    return each.groupBy("w.size", "w.hash", window).agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def covered(hits: Column) -> Column:
@@ -76,21 +100,22 @@ def find_leaks(
     table = stored(benchmark_windows(benchmark, size, item_col, item_text_col), "windows")
     sizes = sorted(row[0] for row in table.select("size").distinct().collect())
     blocks = max(1, math.ceil(table.count() / WINDOWS_A_BLOCK))
-    rows = docs.select(docs[id_col].alias("id"), F.monotonically_increasing_id().alias("row"), words_of(docs[text_col]).alias("words"))
+    text = docs[text_col].cast("string").alias("text")
+    rows = docs.select(docs[id_col].alias("id"), F.monotonically_increasing_id().alias("row"), text, words_of(docs[text_col]).alias("words"))
 
     # A first, empty window carries the document itself through the join.
-    itself = F.array(F.struct(F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash")))
-    # The array is a column of its own: only then are its rows made without copying the words into each.
-    cut = rows.withColumn("cut", F.concat(itself, *(windows(F.col("words"), k) for k in sizes)))
-    looked_up = cut.select("id", "row", "words", F.explode_outer("cut").alias("w"))
+    none = [F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash")]
+    cut = rows.select("id", "row", "text", F.size("words").cast("long").alias("n_words"), F.concat(F.array(F.struct(*none)), *(windows(F.col("words"), k) for k in sizes)).alias("cut"))
+    # Plain explode would have Spark test the array for rows first, and so build it twice.
+    looked_up = cut.select("id", "row", "text", "n_words", F.explode_outer("cut").alias("w"))
 
     def hits(block: int) -> DataFrame:
-        part = F.broadcast(table.where(F.pmod("hash", F.lit(blocks)) == block).withColumnsRenamed({"size": "its_size", "hash": "its_hash"}))
+        part = F.broadcast(table.where(F.pmod("hash", F.lit(blocks)) == block).select([F.col(c).alias(f"its_{c}") for c in table.columns]))
         same = (F.col("w.hash") == part["its_hash"]) & (F.col("w.size") == part["its_size"])
-        # Words are compared after the join, so only where the hashes agree.
-        verified = F.slice("words", F.greatest("w.at", F.lit(1)), F.col("w.size")) == F.col("window")
-        found = looked_up.join(part, same, "left").where((F.col("w.size") == 0) | verified)
-        return found.select("id", "row", F.size("words").cast("long").alias("n_words"), "w.at", "w.size", "items")
+        # The words are compared after the join, so only where the hashes agree.
+        verified = F.slice(words_of(F.col("text")), F.greatest("w.at", F.lit(1)), F.col("w.size")) == F.col("its_window")
+        found = looked_up.join(part, same, "left").where((F.col("w.size") == 0) | (F.col("its_window").isNotNull() & verified))
+        return found.select("id", "row", "n_words", "w.at", "w.size", F.col("its_items").alias("items"))
 
     matched = reduce(DataFrame.unionAll, (hits(b) for b in range(blocks)))
     return (

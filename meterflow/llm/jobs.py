@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, decontaminate, licences, quality, secrets
+from meterflow.llm import bpe, decontaminate, licences, near_copies, quality, secrets
 from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies each document is in, and how many documents it is linked to."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

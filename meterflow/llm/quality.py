@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import broadcast_if_small, let, stored, without_ids
+from meterflow.llm.frames import broadcast_if_small, let, split_words, stored, without_ids
 
-WORD = r"[^ \t-\r]+"
-SYMBOL = r"[#*$%&|<>]"
+SPACE = r"[ \t-\r]"
+SYMBOLS = "#*$%&|<>"
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,16 @@ def measures(text: Column) -> Column:
     """A struct of counts over the whole text."""
 
     def counts(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    return let(split_words(text, SPACE), counts)
 
 
 def base_failed(m: Column, rules: Rules) -> Column:
