@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, decontaminate, licences, near_copies, quality, secrets
+from meterflow.llm import bpe, brown, decontaminate, licences, near_copies, quality, secrets
 from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
@@ -99,3 +99,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies each document is in, and how many documents it is linked to."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability per document under a class bigram model that one document in seven is held out of."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(docs["doc_id"].cast("string").cast("binary")) % 7 == 2
+    scored = brown.score(docs, ~held_out)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
