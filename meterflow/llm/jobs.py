@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, brown, decontaminate, licences, near_copies, quality, secrets
+from meterflow.llm import bpe, brown, decontaminate, licences, near_copies, quality, repeats, secrets
 from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
@@ -109,3 +109,12 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a hash of what does not."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, x: a + x["end"] - x["start"])
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
