@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.llm import decontaminate, quality, secrets
+from meterflow.llm import decontaminate, near_copies, quality, secrets
 from meterflow.llm.frames import stored
 from meterflow.llm.jobs import digest_tokens
 from meterflow.sources.tables import read_table
@@ -20,6 +20,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return quality.kept_documents(docs)
 
 
+def near_copy_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each group of near copies."""
+    return near_copies.first_copies(docs)
+
+
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
     return decontaminate.clean_documents(docs, read_table(spark, data_dir, "benchmark"))
@@ -33,3 +38,20 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encodes the texts, and decodes them again as a check."""
     return digest_tokens(docs)
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("near copies", near_copy_removal),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("secret scans", secret_redaction),
+    ("tokens", tokens),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of the last stage over the folder's documents; each stage's is stored for the next."""
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs
