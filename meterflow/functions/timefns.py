@@ -80,17 +80,18 @@ def iso_weekday_sql(ts: str) -> str:
 
 
 def parse_text_time_sql(text: str) -> str:
-    t = f"TRIM({ref(text)})"
+    t = f"TRIM(BOTH ' \t\n\r\x0b\x0c' FROM {ref(text)})"
     n = f"(CASE WHEN {t} RLIKE '^[0-9]+$' THEN TRY_CAST({t} AS BIGINT) END)"
     micros = (
         f"CASE WHEN {n} < {EPOCH_SECONDS_LIMIT} THEN TRY_MULTIPLY({n}, 1000000) "
         f"WHEN {n} < {EPOCH_MILLIS_LIMIT} THEN TRY_MULTIPLY({n}, 1000) "
         f"WHEN {n} < {EPOCH_MICROS_LIMIT} THEN {n} "
-        f"ELSE CAST(FLOOR(CAST({n} AS DECIMAL(20,0)) / 1000) AS BIGINT) END"
+        # Nanoseconds may have more digits than a BIGINT holds; microseconds are all but the last three.
+        f"WHEN LENGTH({t}) <= 20 THEN TRY_CAST(LEFT({t}, LENGTH({t}) - 3) AS BIGINT) END"
     )
     return (
         f"COALESCE(CASE WHEN {t} RLIKE '{TEXT_TIME_PATTERN}' THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END, "
-        f"CASE WHEN {n} IS NOT NULL THEN TIMESTAMPADD(MICROSECOND, {micros}, {EPOCH_NTZ}) END)"
+        f"CASE WHEN {t} RLIKE '^[0-9]+$' THEN TIMESTAMPADD(MICROSECOND, {micros}, {EPOCH_NTZ}) END)"
     )
 
 

@@ -69,12 +69,17 @@ def ts_literal(v: dt.datetime) -> Column:
     return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def prune_to_batch_months(target: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
-    """Stored rows whose ``time_col`` month occurs in the batch."""
+def prune_to_batch_months(target: DataFrame, batch: DataFrame, time_col: str, keep_null: bool = False) -> DataFrame:
+    """Stored rows whose ``time_col`` month occurs in the batch.
+
+    With ``keep_null``, for merges in which NULL equals NULL, stored rows without a
+    time stay too.
+    """
     ranges = month_ranges(batch, time_col)
-    if not ranges:
+    if not ranges and not keep_null:
         return target.limit(0)
-    conds = [(F.col(time_col) >= ts_literal(a)) & (F.col(time_col) < ts_literal(b)) for a, b in ranges]
+    conds = [F.col(time_col).isNull()] if keep_null else []
+    conds += [(F.col(time_col) >= ts_literal(a)) & (F.col(time_col) < ts_literal(b)) for a, b in ranges]
     return target.filter(reduce(lambda x, y: x | y, conds))
 
 

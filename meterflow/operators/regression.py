@@ -1,12 +1,10 @@
 """Per-group least-squares fits from sufficient statistics.
 
 The fit of ``fare = intercept + per_mile * distance + per_minute * minutes``
-needs only sums of centred products per group. Group means come from a first
-aggregate (one row per group; adaptive execution broadcasts it when it
-proves small), the centred sums from a second, and the normal equations are
-solved in closed form as column expressions. Both aggregates combine partial
-sums on the map side, so no group is ever collected into one task or to the
-driver, however large it is.
+needs only means, variances and covariances per group. One aggregate gives them
+all, and the normal equations are solved in closed form as column expressions.
+Partial results are combined on the map side, so no group is ever collected
+into one task or to the driver, however large it is.
 """
 
 from __future__ import annotations
@@ -28,26 +26,17 @@ def least_squares_fit(df: DataFrame, group: str, y: str, x1: str, x2: str) -> Da
     rows = df.select(
         F.col(group), F.col(y).cast("double").alias("y"), F.col(x1).cast("double").alias("a"), F.col(x2).cast("double").alias("b")
     ).filter(F.col("y").isNotNull() & F.col("a").isNotNull() & F.col("b").isNotNull())
-    means = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("a").alias("ma"), F.avg("b").alias("mb")
-    )
-    centred = rows.join(means, group).select(
-        group,
-        "n",
-        "my",
-        "ma",
-        "mb",
-        (F.col("y") - F.col("my")).alias("dy"),
-        (F.col("a") - F.col("ma")).alias("da"),
-        (F.col("b") - F.col("mb")).alias("db"),
-    )
-    sums = centred.groupBy(group, "n", "my", "ma", "mb").agg(
-        F.sum(F.col("da") * F.col("da")).alias("saa"),
-        F.sum(F.col("db") * F.col("db")).alias("sbb"),
-        F.sum(F.col("da") * F.col("db")).alias("sab"),
-        F.sum(F.col("da") * F.col("dy")).alias("say"),
-        F.sum(F.col("db") * F.col("dy")).alias("sby"),
-        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
+    sums = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"),
+        F.avg("a").alias("ma"),
+        F.avg("b").alias("mb"),
+        F.var_pop("a").alias("saa"),
+        F.var_pop("b").alias("sbb"),
+        F.covar_pop("a", "b").alias("sab"),
+        F.covar_pop("a", "y").alias("say"),
+        F.covar_pop("b", "y").alias("sby"),
+        F.var_pop("y").alias("syy"),
     )
     det = F.col("saa") * F.col("sbb") - F.col("sab") * F.col("sab")
     unique = (F.col("n") >= 3) & (det > F.lit(SINGULAR_TOLERANCE) * F.col("saa") * F.col("sbb")) & (det > 0)

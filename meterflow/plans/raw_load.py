@@ -5,9 +5,11 @@ rows whose trip key the raw table does not hold yet, and write them as one new
 batch partition. Existing rows are never rewritten. The stored side of the key
 lookup is cut to the pickup months of the batch before the anti join.
 
-A load is safe to rerun with the same stamp: the lookup leaves out the batch's
-own partition and the write replaces that partition whole, so a load stopped
-part-way and run again ends exactly as one clean load.
+A load is safe to rerun with the same stamp. Stamps of finished loads are
+recorded, those that added no row included, and a load with such a stamp does
+nothing. For one stopped part-way, the lookup leaves out the batch's own
+partition and the write replaces that partition whole, so the rerun ends
+exactly as one clean load.
 """
 
 from __future__ import annotations
@@ -75,14 +77,17 @@ def ingest(
     table.create_if_absent(template if template is not None else S.RAW_SCHEMA)
     table.add_column_if_absent(S.LOAD_STAMP, S.RAW_SCHEMA[S.LOAD_STAMP].dataType)
     label = batch_label_of(load_ts)
+    if label in (table.loads.read() or []):
+        return batch.limit(0)
     stored = table.read(exclude_batch=label)
     newest = table.newest_stamp(exclude_batch=label)
     if newest is not None and load_ts <= newest:
         raise StaleStampError(f"load stamp {load_ts} is not later than the raw table's newest stamp {newest}")
-    lookup = prune_to_batch_months(stored.select(*S.RAW_KEY), batch, "tpep_pickup_datetime")
+    lookup = prune_to_batch_months(stored.select(*S.RAW_KEY), batch, "tpep_pickup_datetime", keep_null=null_safe)
     new_rows = insert_only(batch, lookup, S.RAW_KEY, null_safe=null_safe)
     out = new_rows if before_write is None else before_write(new_rows)
     table.write_batches(out, label)
+    table.loads.write([*(table.loads.read() or []), label])
     return new_rows
 
 

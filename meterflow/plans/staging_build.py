@@ -170,9 +170,14 @@ class GateResult:
 
 
 def check_and_publish(spark: SparkSession, wh: Warehouse) -> GateResult:
-    """Run the checks on the written staging table; publish the views only if all pass."""
+    """Run the checks on the written staging table; publish the views only if all pass.
+
+    The outcome is stored in ``wh.checks``: ``failed`` with the NULL count of each
+    failing column, or ``passed``. What runs after the checks reads it there.
+    """
     report = not_null_report(wh.staging.read())
     failures = gate_failures(report)
+    wh.checks.write({"status": "failed" if failures else "passed", "failures": failures})
     if not failures:
         publish_views(spark, wh)
     return GateResult(report=report, failures=failures, views_published=not failures)

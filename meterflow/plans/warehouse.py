@@ -189,6 +189,7 @@ class RawTable:
         self.root = root.rstrip("/")
         self._schema_log = MetadataLog(spark, f"{self.root}/_schema")
         self._attached_log = MetadataLog(spark, f"{self.root}/_attached")
+        self.loads = MetadataLog(spark, f"{self.root}/_loads")
         # Table metadata read once per instance and refreshed on its own writes.
         self._schema_cache: T.StructType | None = None
         self._attached_cache: list[dict] | None = None
@@ -390,6 +391,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.raw = RawTable(spark, f"{self.root}/raw/yellow_taxi_trips")
         self.staging = StagingTable(spark, f"{self.root}/staging/trips")
+        self.checks = MetadataLog(spark, f"{self.root}/final/_checks")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Warehouse:

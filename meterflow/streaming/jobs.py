@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow import schema as S
 from meterflow.plans.jobs import LANDING_FIRST, LANDING_LAST
@@ -25,16 +26,13 @@ FILES_PER_BATCH = 8
 RESTART_FILES_PER_BATCH = 4
 
 
-def _raw_as_files(spark: SparkSession, data_dir: str, label: str, in_load_order: bool = False) -> Warehouse:
+def _raw_as_files(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """A warehouse whose raw table holds the folder's raw trips as batch files.
 
-    A stream follows the table's own files, so the rows are copied in; with
-    ``in_load_order`` each batch is written by its own job, oldest first, so
-    the stream meets the batches in the order they were loaded (only
-    event-time jobs with a watermark depend on that order).
+    A stream follows the table's own files, so the rows are copied in, by one job.
     """
     wh = Warehouse.fresh(spark, label)
-    wh.raw.seed(src.raw_trips(spark, data_dir), in_load_order=in_load_order)
+    wh.raw.seed(src.raw_trips(spark, data_dir))
     return wh
 
 
@@ -87,10 +85,11 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().orderBy("trip_date")
 
 
-def stream_hourly_windows_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly event-time windows of trips and revenue; trips later than the watermark dropped."""
-    wh = _raw_as_files(spark, data_dir, "stream-windows", in_load_order=True)
-    out = f"{wh.root}/final/hourly_windows"
-    q = st.start_hourly_window_stream(wh.raw, out, f"{wh.root}/_checkpoints/windows", files_per_batch=FILES_PER_BATCH)
+def stream_hourly_windows_late(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Hourly event-time windows of trips and revenue; trips loaded too late or dated after their load counted apart."""
+    wh = _raw_as_files(spark, data_dir, "stream-windows")
+    store = wh.store("final", "hourly_windows")
+    earliest = src.raw_trips(spark, data_dir).agg(F.min(S.LOAD_STAMP)).first()[0]
+    q = st.start_hourly_window_stream(wh.raw, store, f"{wh.root}/_checkpoints/windows", earliest, files_per_batch=files_per_batch)
     q.awaitTermination()
-    return spark.read.schema(st.HOURLY_WINDOW_SCHEMA).parquet(out)
+    return store.read()

@@ -10,27 +10,23 @@
   updates its day whenever it arrives) and upserts the changed days into a
   versioned summary table after every micro-batch.
 * :func:`start_hourly_window_stream` counts trips and revenue in hourly
-  event-time windows, dropping trips that arrive later than the watermark.
+  event-time windows, leaving out trips that were loaded too late.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import schema as S
-from meterflow.functions import as_instant, instant_to_wall
+from meterflow.functions.timefns import epoch_seconds, from_epoch_seconds_sql
 from meterflow.operators.staging import stage_trips, with_pickup_month
 from meterflow.plans.warehouse import RawTable, StagingTable, VersionedStore
 
 
-# Rows written by the hourly window stream; also read with it, so an empty
-# sink (no window closed yet) still has a schema.
-HOURLY_WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double"
-
-
 def staged_stream(raw: RawTable, files_per_batch: int | None = None) -> DataFrame:
     """Staging rows of the raw table, as a stream."""
     return stage_trips(raw.stream(files_per_batch))
@@ -91,37 +87,55 @@ def start_daily_summary_stream(raw: RawTable, store: VersionedStore, checkpoint_
     )
 
 
+def arrival(pickup: Column, loaded: Column, lateness: str) -> Column:
+    """``kept``, ``late`` (picked up more than ``lateness`` before its load) or ``misdated`` (after it)."""
+    late = pickup < loaded - F.expr(f"INTERVAL {lateness}")
+    return F.when(pickup > loaded, "misdated").when(late, "late").otherwise("kept")
+
+
 def start_hourly_window_stream(
     raw: RawTable,
-    out_dir: str,
+    store: VersionedStore,
     checkpoint_dir: str,
-    lateness: str = "6 hours",
+    unstamped: dt.datetime | None,
+    lateness: str = "40 days",
     files_per_batch: int | None = None,
 ):
-    """Hourly trips and revenue by pickup time; trips later than ``lateness`` are dropped.
-
-    A window is written once the watermark passes its end. Pickup times are
-    read as UTC instants for the watermark and written back as wall-clock
-    times, so the result does not depend on the session time zone.
+    """Hourly trips and revenue by pickup time; trips that come late are counted apart.
+
+    Each trip is judged by its own load stamp, not by how far the stream has
+    come, so the result is the same however the files fall into micro-batches,
+    and a pickup with a wrong future date makes no other trip late. A file is loaded
+    after its month has ended: the usual lateness is a month and some days.
+    Trips loaded before stamps existed are judged by ``unstamped``. The state
+    holds one entry per hour; each micro-batch replaces the stored windows.
     """
+    loaded = F.coalesce("_etl_extract_dt", F.lit(None if unstamped is None else unstamped.isoformat(sep=" ")).cast("timestamp_ntz"))
+    kind = F.coalesce(arrival(F.col("tpep_pickup_datetime"), loaded, lateness), F.lit("kept"))
+    start = F.expr(from_epoch_seconds_sql("hour * 3600"))
     windows = (
         staged_stream(raw, files_per_batch)
-        .withColumn("pickup_at", as_instant("tpep_pickup_datetime"))
-        .withWatermark("pickup_at", lateness)
-        .groupBy(F.window("pickup_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+        .select(F.floor(epoch_seconds("tpep_pickup_datetime") / 3600).alias("hour"), kind.alias("kind"), "total_amount")
+        .groupBy("hour")
+        .agg(
+            F.count_if(F.col("kind") == "kept").alias("trips"),
+            F.sum(F.when(F.col("kind") == "kept", F.col("total_amount"))).alias("revenue"),
+            F.count_if(F.col("kind") == "late").alias("late_trips"),
+            F.count_if(F.col("kind") == "misdated").alias("misdated_trips"),
+        )
         .select(
-            instant_to_wall("window.start").alias("window_start"),
-            instant_to_wall("window.end").alias("window_end"),
+            start.alias("window_start"),
+            (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "trips",
             "revenue",
+            "late_trips",
+            "misdated_trips",
         )
     )
     return (
-        windows.writeStream.format("parquet")
-        .option("path", out_dir)
+        windows.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, _batch_id: store.write(batch))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

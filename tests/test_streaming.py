@@ -10,6 +10,7 @@ from meterflow import schema as S
 from meterflow.operators.staging import stage_trips
 from meterflow.plans import jobs
 from meterflow.streaming import jobs as stream_jobs
+from meterflow.streaming.staging import arrival
 
 
 def _bag(df, cols):
@@ -36,15 +37,19 @@ def test_stream_restart_stages_every_row_once(spark, data_root):
     assert _bag(restarted, S.STAGING_COLUMNS) == _bag(expected, S.STAGING_COLUMNS)
 
 
-def test_hourly_windows_never_exceed_the_batch_counts(spark, data_root):
+def test_hourly_windows_do_not_depend_on_micro_batches(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    windows = stream_jobs.stream_hourly_windows_late(spark, folder).collect()
-    staged = stage_trips(spark.read.parquet(f"{folder}/raw_trips.parquet"))
-    exact = Counter(
-        r[0].replace(minute=0, second=0, microsecond=0)
-        for r in staged.select("tpep_pickup_datetime").collect()
-    )
-    assert windows
-    for w in windows:
-        assert (w["window_end"] - w["window_start"]).total_seconds() == 3600
-        assert 0 < w["trips"] <= exact[w["window_start"]]
+    one, eight = (stream_jobs.stream_hourly_windows_late(spark, folder, n) for n in (1, 8))
+    exact = ["window_start", "window_end", "trips", "late_trips", "misdated_trips"]
+    assert _bag(one, exact) == _bag(eight, exact)
+    kept, late, misdated = eight.agg(F.sum("trips"), F.sum("late_trips"), F.sum("misdated_trips")).first()
+    staged = stage_trips(spark.read.parquet(f"{folder}/raw_trips.parquet")).count()
+    assert kept + late + misdated == staged
+    assert late > 0 and kept > 0.9 * staged
+
+
+def test_a_trip_is_late_or_misdated_by_its_own_load(spark):
+    times = "TIMESTAMP_NTZ '2024-03-01 00:00:00' p, TIMESTAMP_NTZ '{}' l"
+    for loaded, kind in (("2024-04-02 00:00:00", "kept"), ("2024-05-02 00:00:00", "late"), ("2024-02-02 00:00:00", "misdated")):
+        row = spark.sql("SELECT " + times.format(loaded))
+        assert row.select(arrival(F.col("p"), F.col("l"), "40 days")).first()[0] == kind
