@@ -26,7 +26,7 @@ from meterflow.llm.frames import slices, texts
 SPACES = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 CHUNK = re.compile(f"[^{SPACES}]+")
 #: Entries a task's word cache may hold before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 SCHEMA = "id long, n_tokens long, token_ids binary, decoded string"
 
 
@@ -81,7 +81,7 @@ class TrieEncoder:
         order; ``states`` holds the nodes from the root to the current one, and
         only the nodes below the branching point are computed anew.
         """
-        ids, end, width, can_follow = self.ids, self.end, self.width, self.can_follow
+        ids, end, width, can_follow, follows = self.ids, self.end, self.width, self.can_follow, self.follows
         states, before = [""], ""
         for word in sorted(set(words)):
             shared, most = 0, min(len(before), len(word)) - 1
@@ -92,9 +92,11 @@ class TrieEncoder:
                 tail = end if stop == len(word) else ""
                 for start in range(max(0, stop - width), stop):
                     token = word[start:stop] + tail
-                    if token in ids and can_follow(states[start], token):
-                        states.append(token)
-                        break
+                    if token in ids:
+                        fits = follows.get((states[start], token))
+                        if fits or fits is None and can_follow(states[start], token):
+                            states.append(token)
+                            break
                 else:
                     raise ValueError(f"no token for {word[stop - 1]!r}")
             out, at = [], len(word)
@@ -107,8 +109,24 @@ class TrieEncoder:
             before = word
             yield word, out[::-1]
 
-    def split(self, chunk: str) -> list[str]:
-        return [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
+    def split(self, chunks: list[str]) -> dict[str, list[str]]:
+        """The words of each chunk, all chunks normalized and split in one call."""
+        line = self.normalizer.normalize_str(" ".join(chunks))
+        plain = line.split(" ")
+        if len(plain) != len(chunks):
+            return {c: w for c in chunks for w in self.split([c]).values()} if len(chunks) > 1 else {chunks[0]: self.cut(line)}
+        out, at, end = [], -1, -1
+        for word, (start, _) in self.splitter.pre_tokenize_str(line):
+            while start > end:
+                at += 1
+                end += len(plain[at]) + 1
+                out.append([])
+            out[at].append(word)
+        out += [[] for _ in range(len(chunks) - len(out))]
+        return dict(zip(chunks, out))
+
+    def cut(self, line: str) -> list[str]:
+        return [word for word, _ in self.splitter.pre_tokenize_str(line)]
 
 
 class TextEncoder:
@@ -130,7 +148,8 @@ class TextEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         split = [self.chunks(text) for text in batch]
-        fresh = {c: self.words.split(c) for c in set().union(*split) if c not in self.known and c not in self.words.special}
+        fresh = [c for c in set().union(*split) if c not in self.known and c not in self.words.special]
+        fresh = self.words.split(fresh) if fresh else {}
         found = dict(self.words.encode_words(w for ws in fresh.values() for w in ws))
         known = self.known
         for chunk, ws in fresh.items():

@@ -97,7 +97,7 @@ def exchange(pairs: np.ndarray, fixed: int, classes: int, rounds: int = 10) -> n
             table[home] -= right
             table[:, home] -= left
             table[home, home] -= own[w]
-            rows, columns, corner = table.sum(1), table.sum(0), np.diag(table)
+            rows, columns, corner = table.sum(1) + left, table.sum(0) + right, np.diag(table)
             gain = (f(table + right) - f(table)).sum(1) + (f(table + left[:, None]) - f(table)).sum(0)
             gain += f(corner + right + left + own[w]) - f(corner + right) - f(corner + left) + f(corner)
             gain -= f(rows + right.sum() + own[w]) - f(rows) + f(columns + left.sum() + own[w]) - f(columns)
@@ -160,7 +160,7 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model of the texts of ``docs`` (columns ``id`` and ``text``), and the counts of all their words."""
     counts = docs.mapInArrow(count_words, "word binary, shape int, n long").groupBy("word", "shape").agg(F.sum("n").alias("n"))
     counts = stored(counts, "counts")
-    head = [(bytes(w), s, n) for w, s, n in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    head = list(zip(*(c.to_pylist() for c in counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow().columns)))
     tokens, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
@@ -171,8 +171,8 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     size = len(places) + SHAPES + 1
     bigrams = docs.mapInArrow(pair_counter(places), "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     pairs = np.zeros((size, size))
-    for a, b, n in bigrams.collect():  # at most the square of the clustered words
-        pairs[a, b] = n
+    a, b, n = (c.to_numpy() for c in bigrams.toArrow().columns)  # at most the square of the clustered words
+    pairs[a, b] = n
 
     of = exchange(pairs, SHAPES + 1, CLASSES)
     member = np.eye(CLASSES + SHAPES + 1)[of]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import components
 from meterflow.llm.decontaminate import run_hashes, words_of
-from meterflow.llm.frames import broadcast_if_small, let, stored, without_ids
+from meterflow.llm.frames import broadcast_if_small, let, stored, texts, without_ids
 
 #: Bands of MinHash values; a pair at 0.8 shares none of them once in 200 million times.
 BANDS, BAND_SIZE = 48, 5
@@ -105,20 +105,20 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray], i: np.ndarray, j: np.ndar
     return total[at_i, at_j]
 
 
-def links_of(texts: pd.DataFrame, threshold: float, floors: dict[int, int]) -> pd.DataFrame:
+def links_of(block: pd.DataFrame, threshold: float, floors: dict[int, int]) -> pd.DataFrame:
     """The links between two blocks of texts, summed up by text.
 
-    ``texts`` has ``side`` (0, 1, or 2 for a block compared with itself), ``key``,
+    ``block`` has ``side`` (0, 1, or 2 for a block compared with itself), ``key``,
     ``copies`` and ``found``. ``low`` names the smallest text that a text is
     linked to here, directly or through others.
     """
-    texts = texts.sort_values("key", ignore_index=True)
-    found = [np.frombuffer(x, np.uint64) for x in texts["found"]]
+    block = block.sort_values("key", ignore_index=True)
+    found = [np.frombuffer(x, np.uint64) for x in block["found"]]
     values = np.stack([min_hashes(x) for x in found])
-    side = texts["side"].to_numpy()
+    side = block["side"].to_numpy()
     same = side[0] == 2
     at = (np.arange(len(side)),) * 2 if same else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
-    sizes, copies = np.array([len(x) for x in found]), texts["copies"].to_numpy()
+    sizes, copies = np.array([len(x) for x in found]), block["copies"].to_numpy()
     links, low = np.zeros(len(side), np.int64), np.arange(len(side))
     i, j = candidates(values[at[0]], values[at[1]], same, floors)
     if len(i):
@@ -135,7 +135,7 @@ def links_of(texts: pd.DataFrame, threshold: float, floors: dict[int, int]) -> p
             np.minimum.at(low, j, before[i])
             low = low[low]
     keep = links > 0
-    return pd.DataFrame({"key": texts["key"][keep], "low": texts["key"].to_numpy()[low[keep]], "links": links[keep]})
+    return pd.DataFrame({"key": block["key"][keep], "low": block["key"].to_numpy()[low[keep]], "links": links[keep]})
 
 
 def keyed(rows: DataFrame) -> DataFrame:
@@ -168,21 +168,22 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col:
     such as exact copies and repeated rows, are linked; so are texts without words,
     NULL ones included. Without a smallest id, all ids being NULL, the class is NULL.
     """
-    rows = docs.select(docs[id_col].alias("id"), shingles(docs[text_col], size).alias("found"))
+    docs = texts(docs, id_col, text_col)
+    rows = docs.select(F.struct("id", F.xxhash64("text").alias("mark")).alias("id"), shingles(F.col("text"), size).alias("found"))
     keys = stored(keyed(rows), "shingles")
-    texts = keys.groupBy("key").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"), F.min("id").alias("first_id"))
-    texts = stored(texts, "texts")
+    distinct = keys.groupBy("key").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"), F.min("id").alias("bearer"), F.min("id.id").alias("first_id"))
+    distinct = stored(distinct, "texts")
 
     # Texts that share a band with others, each linked to the smallest of them.
-    banded = texts.select("key", F.explode("bands").alias("band"))
+    banded = distinct.select("key", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     groups = components(banded.join(buckets, "band").select(F.col("key").alias("a"), F.col("low").alias("b")))
     members = stored(groups.unionAll(groups.select(F.col("root"), "root").distinct()).toDF("key", "root"), "groups")
 
     # One document of each text in a group brings the shingles.
-    bearers = members.join(texts.drop("bands"), "key")
-    bearers = broadcast_if_small(stored(bearers.select("key", "root", "copies", F.col("first_id").alias("bearer")), "bearers"))
-    again = docs.join(bearers, docs[id_col] == bearers["bearer"]).select("key", "root", "copies", shingles(docs[text_col], size).alias("found"))
+    bearers = broadcast_if_small(stored(members.join(distinct.drop("bands"), "key").select("key", "root", "copies", "bearer.*"), "bearers"))
+    same = docs["id"].eqNullSafe(bearers["id"]) & (F.xxhash64(docs["text"]) == bearers["mark"])
+    again = docs.join(bearers, same).select("key", "root", "copies", shingles(docs["text"], size).alias("found"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,12 +207,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col:
     classes = components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))
     named = (
-        texts.drop("bands").join(classes.select(F.col("node").alias("key"), "root"), "key", "left").join(counted, "key", "left")
+        distinct.drop("bands").join(classes.select(F.col("node").alias("key"), "root"), "key", "left").join(counted, "key", "left")
         .select("key", "first_id", F.coalesce("root", "key").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     named = stored(named, "named")
     firsts = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return keys.select("id", "key").join(named.join(firsts, "root"), "key").select("id", "class_id", "n_links")
+    return keys.select("id.id", "key").join(named.drop("first_id").join(firsts, "root"), "key").select("id", "class_id", "n_links")
 
 
 def first_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
