@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.frames import stored
+
 #: Fields after the URL in a header line, by archive version.
 FIELDS = {
     1: ("ip", "date", "content_type", "length"),
@@ -125,7 +127,8 @@ def mark_revisits(records: DataFrame, key: Column, least_bytes: int = 0) -> Data
     does not meet in one task.
     """
     keyed = records.withColumn("_key", key)
-    short = keyed.where(F.col("payload_bytes") >= least_bytes).select("_key", "record_id", "payload_digest")
+    # Written once, so that the archives are not converted again for each of its uses.
+    short = stored(keyed.where(F.col("payload_bytes") >= least_bytes).select("_key", "record_id", "payload_digest"), "digests")
     first = F.min(F.when(F.col("_key").isNotNull(), F.struct("_key", "record_id")))
     firsts = short.groupBy("payload_digest").agg(first.alias("_first"), F.max("_key").alias("_last"))
     later = (
