@@ -5,8 +5,8 @@ join shuffles evenly; adaptive execution turns it into a broadcast join at run
 time when one side proves small. Because the pickup time is part of the key,
 only stored rows whose pickup falls in a month present in the batch can
 match. The batch's months (a short list) bound the stored side with range
-predicates that reach the Parquet scan and skip row groups by their pickup
-statistics.
+predicates, which keep other rows out of the shuffle. The scan still reads their
+keys: Parquet statistics are not used for zone-less timestamps.
 """
 
 from __future__ import annotations
