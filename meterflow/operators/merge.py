@@ -5,8 +5,9 @@ join shuffles evenly; adaptive execution turns it into a broadcast join at run
 time when one side proves small. Because the pickup time is part of the key,
 only stored rows whose pickup falls in a month present in the batch can
 match. The batch's months (a short list) bound the stored side with range
-predicates, which keep other rows out of the shuffle. The scan still reads their
-keys: Parquet statistics are not used for zone-less timestamps.
+predicates, which keep other rows out of the shuffle. Parquet statistics are not
+used for zone-less timestamps, so a stored table saves their reading only
+where it is partitioned by month.
 """
 
 from __future__ import annotations
@@ -24,11 +25,6 @@ class AmbiguousMergeError(RuntimeError):
     """Raised when several batch rows match one stored row."""
 
 
-def high_water_mark(df: DataFrame, col: str) -> Column:
-    """The greatest value of ``col`` as a scalar subquery (NULL when empty)."""
-    return df.agg(F.max(col)).scalar()
-
-
 def high_water_value(df: DataFrame, col: str):
     """The greatest value of ``col`` as a Python value (None when empty)."""
     return df.agg(F.max(col).alias("m")).first()["m"]
@@ -46,15 +42,14 @@ def _add_month(d: dt.date) -> dt.date:
     return dt.date(d.year + (d.month // 12), d.month % 12 + 1, 1)
 
 
-def month_ranges(df: DataFrame, time_col: str) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Half-open pickup ranges covering the months present in ``df``.
+def months_in(df: DataFrame, time_col: str) -> list[dt.date]:
+    """The first days of the months that ``time_col`` falls in, sorted."""
+    months = df.select(month_start(time_col).alias("m")).filter(F.col("m").isNotNull()).distinct().collect()
+    return sorted(r["m"] for r in months)
 
-    Consecutive months are merged, so the list stays short even for a batch
-    spread over many months.
-    """
-    months = sorted(
-        r["m"] for r in df.select(month_start(time_col).alias("m")).filter(F.col("m").isNotNull()).distinct().collect()
-    )
+
+def month_ranges(months: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Half-open time ranges covering sorted months; consecutive ones are merged."""
     ranges: list[list[dt.date]] = []
     for m in months:
         if ranges and ranges[-1][1] == m:
@@ -69,13 +64,13 @@ def ts_literal(v: dt.datetime) -> Column:
     return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def prune_to_batch_months(target: DataFrame, batch: DataFrame, time_col: str, keep_null: bool = False) -> DataFrame:
-    """Stored rows whose ``time_col`` month occurs in the batch.
+def prune_to_months(target: DataFrame, months: list[dt.date], time_col: str, keep_null: bool = False) -> DataFrame:
+    """Stored rows whose ``time_col`` falls in one of the months.
 
     With ``keep_null``, for merges in which NULL equals NULL, stored rows without a
     time stay too.
     """
-    ranges = month_ranges(batch, time_col)
+    ranges = month_ranges(months)
     if not ranges and not keep_null:
         return target.limit(0)
     conds = [F.col(time_col).isNull()] if keep_null else []
@@ -83,6 +78,11 @@ def prune_to_batch_months(target: DataFrame, batch: DataFrame, time_col: str, ke
     return target.filter(reduce(lambda x, y: x | y, conds))
 
 
+def prune_to_batch_months(target: DataFrame, batch: DataFrame, time_col: str, keep_null: bool = False) -> DataFrame:
+    """Stored rows whose ``time_col`` month occurs in the batch."""
+    return prune_to_months(target, months_in(batch, time_col), time_col, keep_null)
+
+
 def insert_only(batch: DataFrame, target: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Batch rows whose key matches no stored row: the rows an insert-only merge adds.
 
@@ -102,13 +102,14 @@ def insert_only(batch: DataFrame, target: DataFrame, keys: list[str], null_safe:
     return matched_side.unionByName(batch.filter(~complete))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], stays: tuple[str, ...] = ()) -> DataFrame:
     """The stored rows after merging ``source`` into ``target`` on ``keys``.
 
     A stored row with a matching source row takes that row's values; source
     rows matching no stored row are inserted, repeats included; other stored
     rows stay. NULL key parts never match. Several source rows matching one
     stored row raise :class:`AmbiguousMergeError` before anything is written.
+    In the columns ``stays`` a replaced row keeps its stored value.
 
     The result is the union of disjoint parts: unmatched stored rows, matched
     stored rows replaced by their source row, and unmatched source rows.
@@ -131,6 +132,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     # Each stored row with a match becomes a copy of its source row: a join of
     # the stored keys with the source, so a key held by many stored rows is
     # split across tasks by adaptive skew handling, never built in one task.
-    replaced = stored_keys.join(src_c, keys, "inner").select(*cols)
+    replaced = tgt_c.select(*keys, *stays).join(src_c.drop(*stays), keys, "inner").select(*cols)
     inserted = src_c.join(stored_keys, keys, "left_anti").select(*cols)
     return kept.unionByName(replaced).unionByName(inserted).unionByName(src_n.select(*cols))

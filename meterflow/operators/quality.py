@@ -74,18 +74,6 @@ def gate_failures(report: DataFrame) -> dict[str, int]:
     return {r["column_name"]: int(r["failures"]) for r in report.filter(~F.col("passed")).collect()}
 
 
-def quality_gate(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Run the checks and raise :class:`QualityCheckFailed` when any fails.
-
-    Returns the report when every check passes.
-    """
-    report = not_null_report(staged, columns)
-    failures = gate_failures(report)
-    if failures:
-        raise QualityCheckFailed(failures)
-    return report
-
-
 def not_null_report_by_vendor(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The not-null report per vendor (trips without a vendor form one group).
 

@@ -46,26 +46,6 @@ def keep_condition() -> Column:
     return F.expr(keep_condition_sql())
 
 
-def filter_amounts(raw: DataFrame) -> DataFrame:
-    """Keep rows whose fare and total are not negative (zero passes)."""
-    return raw.filter(rule_condition("fare_negative") & rule_condition("total_negative"))
-
-
-def filter_chronology(raw: DataFrame) -> DataFrame:
-    """Keep rows whose pickup is strictly before their dropoff."""
-    return raw.filter(rule_condition("not_chronological"))
-
-
-def filter_distance(raw: DataFrame, lo: float = MIN_DISTANCE, hi: float = MAX_DISTANCE) -> DataFrame:
-    """Keep rows whose distance lies in ``[lo, hi]``."""
-    return raw.filter(F.col("trip_distance").between(lo, hi))
-
-
-def filter_locations(raw: DataFrame) -> DataFrame:
-    """Keep rows with both a pickup and a dropoff zone."""
-    return raw.filter(rule_condition("pickup_location_missing") & rule_condition("dropoff_location_missing"))
-
-
 def _typed_sql() -> list[str]:
     cols = []
     for stage_name, raw_name, dtype in S.STAGING_FIELDS:
@@ -86,19 +66,6 @@ def _metric_sql() -> list[str]:
     ]
 
 
-def enforce_schema(raw: DataFrame) -> DataFrame:
-    """Rename raw columns to snake case and give them the staging types.
-
-    The load stamp is cut to whole seconds.
-    """
-    return raw.selectExpr(*_typed_sql())
-
-
-def add_trip_metrics(typed: DataFrame) -> DataFrame:
-    """Add trip_duration (minutes), trip_speed (mph) and tip_ratio_pct to typed rows."""
-    return typed.selectExpr("*", *_metric_sql())
-
-
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Staging rows of a raw trip DataFrame.
 

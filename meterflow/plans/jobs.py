@@ -109,7 +109,7 @@ def _seeded_raw(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
 def raw_ingest(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Load all landed files into the raw table, inserting only new trip keys."""
     wh = _seeded_raw(spark, data_dir, "raw-ingest")
-    batch = raw_load.prepare_batch(src.landed_tables(spark, data_dir), LOAD_STAMP)
+    batch = raw_load.prepare_batch(src.landed_tables(spark, data_dir), LOAD_STAMP, wh.raw.schema())
     raw_load.ingest(wh.raw, batch, LOAD_STAMP, null_safe=null_safe)
     return wh.raw.read()
 
@@ -130,7 +130,7 @@ def raw_catch_up_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw load stopped part-way, then rerun with the same stamp."""
     wh = _seeded_raw(spark, data_dir, "raw-restart")
-    batch = raw_load.prepare_batch(src.landed_tables(spark, data_dir), LOAD_STAMP)
+    batch = raw_load.prepare_batch(src.landed_tables(spark, data_dir), LOAD_STAMP, wh.raw.schema())
     try:
         raw_load.ingest(wh.raw, batch, LOAD_STAMP, before_write=raw_load.interrupt_after_first_partition)
     except Exception as stopped:
@@ -242,9 +242,9 @@ def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly load: raw merge, incremental staging, checks, then the views."""
     wh = _seeded_raw(spark, data_dir, "monthly-run")
     sb.full_build(wh.staging, src.raw_trips(spark, data_dir))
-    batch = raw_load.prepare_batch(src.landed_tables(spark, data_dir), LOAD_STAMP)
+    batch = raw_load.prepare_batch(src.landed_tables(spark, data_dir), LOAD_STAMP, wh.raw.schema())
     raw_load.ingest(wh.raw, batch, LOAD_STAMP)
-    sb.incremental_update(wh, wh.raw.read())
+    sb.incremental_update(wh, wh.raw)
     return sb.check_and_publish(spark, wh).report
 
 

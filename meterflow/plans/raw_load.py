@@ -2,14 +2,14 @@
 
 One load is: conform every landed row by name, stamp the batch once, keep the
 rows whose trip key the raw table does not hold yet, and write them as one new
-batch partition. Existing rows are never rewritten. The stored side of the key
-lookup is cut to the pickup months of the batch before the anti join.
+batch. Existing rows are never rewritten. The key lookup reads only the
+pickup months of the batch from the table's earlier batches.
 
 A load is safe to rerun with the same stamp. Stamps of finished loads are
 recorded, those that added no row included, and a load with such a stamp does
 nothing. For one stopped part-way, the lookup leaves out the batch's own
-partition and the write replaces that partition whole, so the rerun ends
-exactly as one clean load.
+partitions and the write replaces them, so the rerun ends exactly as one clean
+load.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import schema as S
-from meterflow.operators.merge import insert_only, prune_to_batch_months
+from meterflow.operators.merge import insert_only, months_in, prune_to_months
 from meterflow.plans.warehouse import RawTable, batch_label_of
 from meterflow.sources.conform import conform_by_name, stamp_load
 
@@ -34,23 +34,27 @@ class StaleStampError(ValueError):
 def raw_template(landed: list[DataFrame]) -> T.StructType:
     """Raw table schema inferred from the landed files' columns.
 
-    Delivered columns are matched to the twenty source columns by name
-    ignoring case and take the raw spelling and type; columns no file has
-    delivered yet still get a typed column, so a first load never fails for a
-    missing one; unknown columns are left out; the load stamp comes last.
-    Only schemas are read, never rows.
+    Delivered columns are matched to the twenty source columns by name ignoring
+    case and take the raw spelling. Where layouts differ in type, the first
+    table that has the column decides; text delivered for a time or a number
+    counts as not yet typed. Such columns, and those no file has, get the type
+    the later steps expect, so a first load never fails for a missing one.
+    Unknown columns are left out; the load stamp comes last. Only schemas are
+    read, never rows.
     """
-    seen = {f.name.lower() for t in landed for f in t.schema.fields}
-    delivered = [T.StructField(n, t, True) for n, t in S.RAW_SOURCE_FIELDS if n.lower() in seen]
-    missing = [T.StructField(n, t, True) for n, t in S.RAW_SOURCE_FIELDS if n.lower() not in seen]
-    order = {n: i for i, n in enumerate(S.RAW_SOURCE_COLUMNS)}
-    fields = sorted(delivered + missing, key=lambda f: order[f.name])
+    delivered: dict[str, T.DataType] = {}
+    for table in landed:
+        for f in table.schema.fields:
+            if not isinstance(f.dataType, T.StringType):
+                delivered.setdefault(f.name.lower(), f.dataType)
+    fields = [T.StructField(n, delivered.get(n.lower(), t), True) for n, t in S.RAW_SOURCE_FIELDS]
     return T.StructType(fields + [T.StructField(S.LOAD_STAMP, T.TimestampNTZType(), True)])
 
 
-def prepare_batch(landed: list[DataFrame], load_ts: dt.datetime | None) -> DataFrame:
-    """Landed rows of every layout in raw columns, with one stamp for the batch."""
-    parts = [stamp_load(conform_by_name(t), load_ts) for t in landed]
+def prepare_batch(landed: list[DataFrame], load_ts: dt.datetime | None, target: T.StructType = S.RAW_SCHEMA) -> DataFrame:
+    """Landed rows of every layout in the raw columns and types of ``target``, with one stamp for the batch."""
+    source = T.StructType([f for f in target.fields if f.name != S.LOAD_STAMP])
+    parts = [stamp_load(conform_by_name(t, source), load_ts) for t in landed]
     batch = parts[0]
     for p in parts[1:]:
         batch = batch.unionByName(p)
@@ -79,11 +83,12 @@ def ingest(
     label = batch_label_of(load_ts)
     if label in (table.loads.read() or []):
         return batch.limit(0)
-    stored = table.read(exclude_batch=label)
     newest = table.newest_stamp(exclude_batch=label)
     if newest is not None and load_ts <= newest:
         raise StaleStampError(f"load stamp {load_ts} is not later than the raw table's newest stamp {newest}")
-    lookup = prune_to_batch_months(stored.select(*S.RAW_KEY), batch, "tpep_pickup_datetime", keep_null=null_safe)
+    months = months_in(batch, "tpep_pickup_datetime")
+    stored = table.read(exclude_batch=label, months=months).select(*S.RAW_KEY)
+    lookup = prune_to_months(stored, months, "tpep_pickup_datetime", keep_null=null_safe)
     new_rows = insert_only(batch, lookup, S.RAW_KEY, null_safe=null_safe)
     out = new_rows if before_write is None else before_write(new_rows)
     table.write_batches(out, label)

@@ -3,11 +3,12 @@
 * A full build stages the whole raw table and replaces the staging table.
 * An incremental run stages only raw rows stamped after the staging table's
   newest stamp and upserts them on the trip key.
-* An upsert rewrites only the pickup months where a source row matches a
-  stored row: those partitions are read (partition pruning), merged, written
-  to a scratch folder, and swapped in with dynamic partition overwrite. All
-  other source rows are appended to their months. Ambiguous matches are
-  detected before anything is written, so a failed merge leaves the target as
+* A merge rewrites only the partitions where a source row matches a stored row;
+  new rows get partitions of their own. The whole result is written to a
+  scratch folder and recorded before the table changes. A merge stopped while
+  its result was put in place is finished by putting it in place again, never
+  by merging again, so a rerun ends exactly as one clean run. Ambiguous matches are
+  detected before anything is recorded, so a failed merge leaves the target as
   it was.
 * The sixteen required-column checks run after the write; the daily and
   hourly views are published only when all of them pass.
@@ -28,7 +29,7 @@ from meterflow.operators.marts import DAILY_SUMMARY_SQL, HOURLY_PATTERNS_SQL, da
 from meterflow.operators.merge import high_water_value, newer_than, upsert
 from meterflow.operators.quality import failing_rows, gate_failures, not_null_report
 from meterflow.operators.staging import stage_trips, with_pickup_month
-from meterflow.plans.warehouse import FINAL_DATABASE, StagingTable, VersionedStore, Warehouse
+from meterflow.plans.warehouse import FINAL_DATABASE, LOAD_COLUMN, RawTable, StagingTable, VersionedStore, Warehouse, delete_dir
 
 DAILY_VIEW = "daily_summary"
 HOURLY_VIEW = "hourly_patterns"
@@ -60,98 +61,111 @@ def staging_watermark(table: StagingTable):
     return high_water_value(table.read(), "_etl_extract_dt")
 
 
-def rows_since_watermark(table: StagingTable, raw: DataFrame) -> DataFrame:
-    """Raw rows stamped strictly after the staging table's newest stamp.
+def put_result(table: StagingTable, run: dict) -> None:
+    """Put a recorded merge result in place and mark the run done; safe to repeat."""
+    table.put(table.spark.read.schema(table.STORED).parquet(run["result"]))
+    table.runs.write({**run, "done": True})
 
-    With no usable stamp (empty table, or only NULL stamps) every raw row is
-    taken, so an empty staging table never blocks loading.
+
+def finish_merge(table: StagingTable) -> dict | None:
+    """Finish a merge that stopped while its result was put in place; its record, or None.
+
+    A full build since then has replaced what the merge was about.
     """
-    return newer_than(raw, S.LOAD_STAMP, staging_watermark(table))
+    run = table.runs.read()
+    if run is None or run["done"] or run["build"] != table.path():
+        return None
+    put_result(table, run)
+    return run
 
 
-def upsert_into_staging(wh: Warehouse, source_staged: DataFrame) -> None:
+def upsert_into_staging(wh: Warehouse, source_staged: DataFrame, after: dt.datetime | None = None, known: bool = False) -> None:
     """Merge staged rows into the staging table on the trip key.
 
-    Only pickup months where some source row matches a stored row are read
-    and rewritten: those months are merged, written to a scratch folder and
-    swapped in with dynamic partition overwrite, so the replacement never
-    reads a partition it is overwriting. Source rows of every other month
-    match nothing, so they are appended to their month partitions without
-    rewriting anything. A monthly load of new trips is therefore an append,
-    whatever the size of the table. Ambiguous matches are found before any
-    write, leaving the table unchanged.
+    The source is computed once, into a scratch folder. Only partitions in which
+    some source row matches a stored row are read whole and rewritten; a monthly load
+    of new trips adds partitions and rewrites none, whatever the size of the
+    table. The rows last merged are known by a hash: merging them again at once does nothing.
+
+    ``after`` is the table's watermark before this merge, if it is ``known``.
     """
-    spark = source_staged.sparkSession
-    source = with_pickup_month(source_staged)
-    months = [r[0] for r in source.select(S.STAGING_PARTITION).distinct().collect()]
-    if not months:
-        return
-    stored = wh.staging.read(with_partition=True).filter(F.col(S.STAGING_PARTITION).isin(months))
-    keyed = S.STAGING_KEY + [S.STAGING_PARTITION]
-    complete = F.col("vendor_id").isNotNull()
-    matched_months = [
-        r[0]
-        for r in source.filter(complete)
-        .select(*keyed)
-        .join(stored.filter(complete).select(*keyed), keyed, "left_semi")
-        .select(S.STAGING_PARTITION)
-        .distinct()
-        .collect()
-    ]
-    if matched_months:
-        in_matched = F.col(S.STAGING_PARTITION).isin(matched_months)
-        target = stored.filter(in_matched).select(*S.STAGING_COLUMNS)
-        merged = upsert(target, source.filter(in_matched).select(*S.STAGING_COLUMNS), S.STAGING_KEY)
-        scratch = wh.scratch(f"upsert-{uuid.uuid4().hex[:8]}")
-        with_pickup_month(merged).write.partitionBy(S.STAGING_PARTITION).parquet(scratch)
-        staged_copy = spark.read.schema(wh.staging._schema_with_partition()).parquet(scratch)
-        wh.staging.overwrite_months(staged_copy)
-        inserts = source.filter(~in_matched)
-    else:
-        inserts = source
-    wh.staging.append(inserts)
-    wh.staging.runs.write({"done": True, "watermark_known": False})
-
-
-def incremental_update(wh: Warehouse, raw: DataFrame) -> DataFrame:
-    """Stage raw rows newer than the staging watermark and upsert them.
-
-    The upsert commits in more than one step (rewritten months, then appended
-    rows), so the watermark it starts from is recorded before anything is
-    written and marked done afterwards, together with the new watermark (the
-    newest stamp of the run's own rows), so the next run needs no scan of the
-    staging table. A rerun after a failure finds the
-    unfinished record and selects the same raw rows again instead of trusting
-    a watermark that a partly committed run may already have advanced; rows
-    applied the first time then match themselves and are rewritten to the
-    same values.
-
-    Returns the staged source rows (lazily), e.g. to find the days they touch.
+    table, spark = wh.staging, wh.spark
+    finish_merge(table)
+    run_id = uuid.uuid4().hex[:12]
+    scratch = wh.scratch(f"merge-{run_id}")
+    try:
+        label = F.lit(f"merge-{run_id}").alias(LOAD_COLUMN)
+        month = S.STAGING_PARTITION
+        with_pickup_month(source_staged).select("*", label).write.partitionBy(month, LOAD_COLUMN).parquet(f"{scratch}/source")
+        source = spark.read.schema(table.STORED).parquet(f"{scratch}/source")
+        rows, mark, newest, months = source.agg(
+            F.count("*"), F.sum(F.xxhash64(*S.STAGING_COLUMNS).cast("decimal(38,0)")).cast("string"), F.max("_etl_extract_dt"), F.collect_set(month)
+        ).first()
+        if not rows or f"{rows}:{mark}" == (table.runs.read() or {}).get("rows"):
+            delete_dir(spark, scratch)
+            return
+
+        stored = table.read(with_partition=True).filter(F.col(month).isin(months))
+        complete = F.col("vendor_id").isNotNull()
+        keys = [*S.STAGING_KEY, month]
+        part = F.concat_ws("/", F.col(month).cast("string"), LOAD_COLUMN)
+        matched = stored.filter(complete).join(source.filter(complete).select(*keys), keys, "left_semi")
+        touched = [r[0] for r in matched.select(part).distinct().collect()]
+        result = f"{scratch}/source"
+        if touched:
+            result = f"{scratch}/result"
+            merged = upsert(stored.filter(part.isin(touched)), source, S.STAGING_KEY, stays=(LOAD_COLUMN,))
+            merged.write.partitionBy(month, LOAD_COLUMN).parquet(result)
+    except BaseException:
+        delete_dir(spark, scratch)
+        raise
+
+    newest = max((v for v in (after, newest) if v is not None), default=None)
+    run = {"rows": f"{rows}:{mark}", "result": result, "build": table.path(), "after": _iso(after), "done": False}
+    run |= {"watermark_known": known, "watermark": _iso(newest) if known else None}
+    table.runs.write(run)
+    put_result(table, run)
+    delete_dir(spark, scratch)
+
+
+def incremental_update(wh: Warehouse, raw: DataFrame | RawTable) -> DataFrame:
+    """Stage raw rows newer than the staging watermark and merge them.
+
+    Given the raw table itself, only its newer batches are read. With no usable
+    stamp in staging (an empty table, or only NULL stamps) every raw row is taken. The
+    new watermark is recorded with the merge, so the next run needs no scan of the
+    staging table.
+
+    Returns the staged source rows (lazily), e.g. to find the days they touch;
+    those of an earlier run that had to be finished first are among them.
     """
-    last = wh.staging.runs.read()
-    if last is not None and not last.get("done"):
-        mark = _parse(last.get("after"))
-    else:
-        mark = staging_watermark(wh.staging)
-    wh.staging.runs.write({"after": _iso(mark), "done": False})
-    source = stage_trips(newer_than(raw, S.LOAD_STAMP, mark))
-    newest_in_source = high_water_value(source, "_etl_extract_dt")
-    upsert_into_staging(wh, source)
-    stamps = [v for v in (mark, newest_in_source) if v is not None]
-    wh.staging.runs.write(
-        {"after": _iso(mark), "done": True, "watermark_known": True, "watermark": _iso(max(stamps) if stamps else None)}
-    )
-    return source
+
+    def newer(mark: dt.datetime | None) -> DataFrame:
+        return stage_trips(raw.read(after=mark) if isinstance(raw, RawTable) else newer_than(raw, S.LOAD_STAMP, mark))
+
+    finished = finish_merge(wh.staging)
+    mark = staging_watermark(wh.staging)
+    upsert_into_staging(wh, newer(mark), mark, known=True)
+    return newer(_parse(finished["after"]) if finished and finished["watermark_known"] else mark)
+
+
+def append_load(table: StagingTable, staged: DataFrame, load: str) -> None:
+    """Add staged rows as the load ``load``, replacing an earlier try at the same load."""
+    finish_merge(table)
+    table.put(with_pickup_month(staged).withColumn(LOAD_COLUMN, F.lit(load)))
+    last = table.runs.read()
+    if last is None or last["watermark_known"]:
+        table.runs.write({"done": True, "watermark_known": False})
 
 
 def publish_views(spark: SparkSession, wh: Warehouse) -> None:
     """Publish the daily and hourly summaries as always-current catalog views.
 
-    The views are SQL over the staging table's folder, so every query on
-    them reads the table as it is at that moment.
+    The views are SQL over the staging table's current build, so every query on
+    them sees later merges. A new full build shows once it is published.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {FINAL_DATABASE} LOCATION '{wh.final_location()}'")
-    source = f"parquet.`{wh.staging.root}`"
+    source = f"parquet.`{wh.staging.keep_schema()}`"
     spark.sql(f"CREATE OR REPLACE VIEW {FINAL_DATABASE}.{DAILY_VIEW} AS {DAILY_SUMMARY_SQL.format(staged=source)}")
     spark.sql(f"CREATE OR REPLACE VIEW {FINAL_DATABASE}.{HOURLY_VIEW} AS {HOURLY_PATTERNS_SQL.format(staged=source)}")
 

@@ -3,14 +3,16 @@
 A warehouse is one folder on a file system every executor can reach, holding
 three layers:
 
-* ``raw/yellow_taxi_trips``: the append-only raw table. Each load batch is one
-  partition (``load_batch=<stamp>``) written with dynamic partition overwrite,
-  so a load that dies part-way leaves no visible rows and a rerun with the same
-  stamp replaces exactly its own batch. The table schema is kept beside the
+* ``raw/yellow_taxi_trips``: the append-only raw table, partitioned by load batch
+  (``load_batch=<stamp>``) and pickup month, so that lookups read only the months
+  and batches they need. Batches are written with dynamic partition overwrite:
+  a load that dies part-way is put right by a rerun with the same stamp, which
+  replaces its own partitions. The table schema is kept beside the
   data in ``_schema`` so that an empty table still has one, and raw rows
   kept elsewhere can be adopted in place (``_attached``).
-* ``staging/trips``: typed staging rows partitioned by pickup month. A full
-  build replaces the table; an upsert rewrites only the months it touches.
+* ``staging/trips``: typed staging rows partitioned by pickup month and load. A full
+  build is a new version beside the old one; a merge rewrites only the partitions
+  that hold a trip it changes.
 * ``final``: the database holding the published views, plus stored summaries
   kept as numbered versions of which the newest committed one is current, so
   a replacement becomes visible all at once.
@@ -21,6 +23,7 @@ and reads schemas.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 
@@ -29,10 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import schema as S
+from meterflow.functions import month_start
+from meterflow.operators.merge import newer_than
 from meterflow.session import new_run_dir
 
 BATCH_COLUMN = "load_batch"
 UNSTAMPED_BATCH = "unstamped"
+PICKUP_MONTH = S.STAGING_PARTITION
+LOAD_COLUMN = "load"
 FINAL_DATABASE = "final"
 
 
@@ -83,6 +90,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class MetadataLog:
     """Numbered JSON documents; the highest number is current.
 
@@ -248,8 +261,6 @@ class RawTable:
         Own batches carry their stamp in the partition name (whole seconds);
         adopted rows carry the newest stamp recorded when they were attached.
         """
-        import datetime as dt
-
         stamps = [dt.datetime.fromisoformat(e["newest"]) for e in self._attached_entries() if e.get("newest")]
         for label in self.batches():
             if label in (UNSTAMPED_BATCH, exclude_batch):
@@ -266,17 +277,35 @@ class RawTable:
         ]
         return adopted.select(*cols)
 
-    def read(self, exclude_batch: str | None = None) -> DataFrame:
-        """All committed rows in table columns, optionally leaving out one batch."""
+    def _stored_schema(self) -> T.StructType:
+        partitions = [T.StructField(BATCH_COLUMN, T.StringType(), True), T.StructField(PICKUP_MONTH, T.DateType(), True)]
+        return T.StructType(list(self.schema().fields) + partitions)
+
+    def read(
+        self, exclude_batch: str | None = None, after: dt.datetime | None = None, months: list[dt.date] | None = None
+    ) -> DataFrame:
+        """Committed rows in table columns; by default all of them.
+
+        ``exclude_batch`` leaves out one batch. ``after`` keeps rows stamped later,
+        and reads no other batch. ``months`` reads only those pickup months, and
+        trips without a pickup, of the table's own batches; adopted rows are not
+        split by month and come whole.
+        """
         table_schema = self.schema()
-        full = T.StructType(list(table_schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
-        df = self.spark.read.schema(full).parquet(self.root)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        adopted = self._attached_entries()
         if exclude_batch is not None:
             df = df.filter(F.col(BATCH_COLUMN) != F.lit(exclude_batch))
+        if months is not None:
+            df = df.filter(F.col(PICKUP_MONTH).isNull() | F.col(PICKUP_MONTH).isin(months))
+        if after is not None:
+            # Stamps are whole seconds, and their labels sort as they do.
+            df = df.filter((F.col(BATCH_COLUMN) > batch_label_of(after)) & (F.col(BATCH_COLUMN) != UNSTAMPED_BATCH))
+            adopted = [e for e in adopted if e.get("newest") and dt.datetime.fromisoformat(e["newest"]) > after]
         df = df.select(*table_schema.fieldNames())
-        for path in self.attached():
-            df = self._conformed(path, table_schema).unionByName(df)
-        return df
+        for entry in adopted:
+            df = self._conformed(entry["path"], table_schema).unionByName(df)
+        return df if after is None else newer_than(df, S.LOAD_STAMP, after)
 
     def batches(self) -> list[str]:
         return [n.split("=", 1)[1] for n in list_dirs(self.spark, self.root) if n.startswith(f"{BATCH_COLUMN}=")]
@@ -285,18 +314,15 @@ class RawTable:
         """Write rows as whole batches, replacing any earlier copy of those batches.
 
         Dynamic partition overwrite stages the files and moves each batch
-        folder into place only when the job commits, so readers never see part
-        of a batch. Rows are sorted by pickup inside each file so that Parquet
-        row-group statistics let later key lookups skip most of the table.
+        folder into place only when the job commits. Values take the table's types.
         """
         lab = F.lit(label) if isinstance(label, str) else label
-        cols = self.schema().fieldNames()
-        out = df.select(*cols).withColumn(BATCH_COLUMN, lab)
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema().fields])
         (
-            out.sortWithinPartitions(BATCH_COLUMN, "tpep_pickup_datetime")
+            out.withColumns({BATCH_COLUMN: lab, PICKUP_MONTH: month_start("tpep_pickup_datetime")})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(BATCH_COLUMN, PICKUP_MONTH)
             .parquet(self.root)
         )
 
@@ -324,63 +350,72 @@ class RawTable:
         Every committed batch file is delivered once; ``files_per_batch``
         bounds the files taken per micro-batch.
         """
-        table_schema = self.schema()
-        full = T.StructType(list(table_schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
-        reader = self.spark.readStream.schema(full)
+        reader = self.spark.readStream.schema(self._stored_schema())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.root).select(*table_schema.fieldNames())
+        return reader.parquet(self.root).select(*self.schema().fieldNames())
 
 
 class StagingTable:
-    """Typed staging rows, partitioned by the first day of the pickup month."""
+    """Typed staging rows, partitioned by the first day of the pickup month and by load.
+
+    Each load has partitions of its own, so writing it again replaces exactly
+    what it wrote before.
+    """
+
+    STORED = T.StructType(
+        [*S.STAGING_SCHEMA.fields, T.StructField(PICKUP_MONTH, T.DateType(), True), T.StructField(LOAD_COLUMN, T.StringType(), True)]
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.builds = VersionedStore(spark, self.root)
         self.runs = MetadataLog(spark, f"{self.root}/_runs")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/_SUCCESS") or bool(
-            [n for n in list_dirs(self.spark, self.root) if n.startswith(f"{S.STAGING_PARTITION}=")]
-        )
+        return self.builds.exists()
 
-    def _schema_with_partition(self) -> T.StructType:
-        return T.StructType(list(S.STAGING_SCHEMA.fields) + [T.StructField(S.STAGING_PARTITION, T.DateType(), True)])
+    def path(self) -> str:
+        """The folder of the current build; an empty one is made if there is none."""
+        return self.builds.current_path() or self.replace(self.read(with_partition=True))
 
     def read(self, with_partition: bool = False) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self._schema_with_partition() if with_partition else S.STAGING_SCHEMA)
-        df = self.spark.read.schema(self._schema_with_partition()).parquet(self.root)
+        if self.exists():
+            df = self.builds.read(self.STORED)
+        else:
+            df = self.spark.createDataFrame([], self.STORED)
         return df if with_partition else df.select(*S.STAGING_COLUMNS)
 
-    def replace(self, staged_with_month: DataFrame) -> None:
-        """Full build: the table becomes exactly these rows."""
-        (
-            staged_with_month.select(*S.STAGING_COLUMNS, S.STAGING_PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(S.STAGING_PARTITION)
-            .parquet(self.root)
-        )
+    def replace(self, staged_with_month: DataFrame) -> str:
+        """Full build: the table becomes exactly these rows, once all are written.
 
-    def overwrite_months(self, staged_with_month: DataFrame) -> None:
-        """Replace the pickup months present in the rows, leaving the others."""
+        Until then, and if the build fails, readers see the table as it was.
+        Earlier builds stay on disk.
+        """
+        rows = staged_with_month.select(*S.STAGING_COLUMNS, PICKUP_MONTH).withColumn(LOAD_COLUMN, F.lit("build"))
+        return self.builds.write(rows, [PICKUP_MONTH, LOAD_COLUMN])
+
+    def put(self, rows: DataFrame) -> None:
+        """Replace the partitions (month and load) that ``rows`` name, leaving the others."""
         (
-            staged_with_month.select(*S.STAGING_COLUMNS, S.STAGING_PARTITION)
+            rows.select(*self.STORED.names)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.STAGING_PARTITION)
-            .parquet(self.root)
+            .partitionBy(PICKUP_MONTH, LOAD_COLUMN)
+            .parquet(self.path())
         )
 
-    def append(self, staged_with_month: DataFrame) -> None:
-        (
-            staged_with_month.select(*S.STAGING_COLUMNS, S.STAGING_PARTITION)
-            .write.mode("append")
-            .partitionBy(S.STAGING_PARTITION)
-            .parquet(self.root)
-        )
+    def keep_schema(self) -> str:
+        """The current build's folder, with an empty typed file in it if it holds no rows.
+
+        Readers that take the columns from the files can then read it.
+        """
+        path = self.path()
+        if not list_dirs(self.spark, path):
+            empty = self.spark.createDataFrame([], S.STAGING_SCHEMA)
+            empty.write.parquet(f"{path}/{PICKUP_MONTH}=__HIVE_DEFAULT_PARTITION__/{LOAD_COLUMN}=none")
+        return path
 
 
 class Warehouse:

@@ -102,12 +102,3 @@ def pickup_time(df: DataFrame) -> Column:
     pick = _match(df, "tpep_pickup_datetime")
     dtype = dict((f.name, f.dataType) for f in df.schema.fields)[pick]
     return F.expr(convert_sql(f"`{pick}`", dtype, T.TimestampNTZType()))
-
-
-def conform_landed(tables: list[DataFrame]) -> DataFrame:
-    """All landed rows of every layout, conformed and unioned."""
-    parts = [conform_by_name(t) for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

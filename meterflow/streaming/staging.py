@@ -1,10 +1,9 @@
 """The staging table and its summaries maintained from streams.
 
 * :func:`start_staging_stream` follows the raw table as a stream of appended
-  files, stages every row exactly as a batch build does, and appends the
-  result to a Parquet sink partitioned by pickup month. The sink's commit log
-  and the query checkpoint make each raw file staged exactly once across
-  restarts.
+  files, stages every row exactly as a batch build does, and adds each
+  micro-batch to the staging table as a load of its own. A micro-batch replayed
+  after a failure replaces its load, so each raw file is staged exactly once.
 * :func:`start_daily_summary_stream` keeps per-day running totals in the
   state store (one entry per pickup day, no event-time cut-off, so a late trip
   updates its day whenever it arrives) and upserts the changed days into a
@@ -16,6 +15,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from meterflow import schema as S
 from meterflow.functions.timefns import epoch_seconds, from_epoch_seconds_sql
-from meterflow.operators.staging import stage_trips, with_pickup_month
+from meterflow.operators.staging import stage_trips
+from meterflow.plans.staging_build import append_load
 from meterflow.plans.warehouse import RawTable, StagingTable, VersionedStore
 
 
@@ -33,14 +34,17 @@ def staged_stream(raw: RawTable, files_per_batch: int | None = None) -> DataFram
 
 
 def start_staging_stream(raw: RawTable, staging: StagingTable, checkpoint_dir: str, files_per_batch: int | None = None, available_now: bool = True):
-    """Append staged rows of newly arrived raw files to the staging table."""
+    """Append staged rows of newly arrived raw files to the staging table.
+
+    Loads are named after the checkpoint and the micro-batch. Batch jobs may
+    merge into the same table between runs of the stream; restart a failed stream
+    before that, as it replays its last micro-batch.
+    """
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
     writer = (
-        with_pickup_month(staged_stream(raw, files_per_batch))
-        .writeStream.format("parquet")
-        .partitionBy(S.STAGING_PARTITION)
-        .option("path", staging.root)
+        staged_stream(raw, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, number: append_load(staging, batch, f"stream-{stream}-{number}"))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()

@@ -48,7 +48,14 @@ def test_raw_template_covers_every_source_column(spark):
     partial = spark.createDataFrame([(1, 2.0)], "vendorid bigint, trip_distance double")
     template = raw_load.raw_template([partial])
     assert template.fieldNames() == S.RAW_COLUMNS
-    assert template["VendorID"].dataType == S.RAW_SCHEMA["VendorID"].dataType
+    assert template["PULocationID"].dataType == S.RAW_SCHEMA["PULocationID"].dataType
+
+
+def test_raw_template_takes_the_first_delivered_type(spark):
+    first = spark.createDataFrame([(1, "2024-05-01")], "vendorid bigint, tpep_pickup_datetime string")
+    second = spark.createDataFrame([(1, 2)], "VendorID int, trip_distance int")
+    types = {f.name: f.dataType.simpleString() for f in raw_load.raw_template([first, second])}
+    assert (types["VendorID"], types["trip_distance"], types["tpep_pickup_datetime"]) == ("bigint", "int", "timestamp_ntz")
 
 
 def test_counts_delivered_as_doubles_round_half_away_from_zero(spark):

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from meterflow import schema as S
 from meterflow.operators.merge import AmbiguousMergeError, newer_than, upsert
-from meterflow.operators.staging import stage_trips, with_pickup_month
+from meterflow.operators.staging import stage_trips
 from meterflow.plans import raw_load
 from meterflow.plans import staging_build as sb
-from meterflow.plans.warehouse import Warehouse
+from meterflow.plans.warehouse import StagingTable, Warehouse
 from meterflow.sources import landing
 
 STAMP_1 = dt.datetime(2024, 2, 1, 0, 0, 0)
@@ -175,26 +175,93 @@ def test_insert_only_upsert_appends_without_rewriting(spark):
 
     wh = Warehouse.fresh(spark, "test-append")
     sb.full_build(wh.staging, _batch(spark, STAMP_1, [1, 2, 3]))
-    before = set(glob.glob(f"{wh.staging.root.replace('file:', '')}/pickup_month=*/*.parquet"))
+    before = set(glob.glob(f"{wh.staging.path().replace('file:', '')}/pickup_month=*/*/*.parquet"))
     new = stage_trips(_batch(spark, STAMP_2, [8, 10]))
     sb.upsert_into_staging(wh, new)
-    after = set(glob.glob(f"{wh.staging.root.replace('file:', '')}/pickup_month=*/*.parquet"))
+    after = set(glob.glob(f"{wh.staging.path().replace('file:', '')}/pickup_month=*/*/*.parquet"))
     assert before < after
     assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8, 10]
 
 
-def test_rerun_after_a_stopped_upsert_applies_every_row(spark):
-    from meterflow.plans.warehouse import MetadataLog
+@pytest.mark.parametrize("stop", ["before", "during", "after"])
+@pytest.mark.parametrize("incremental", [True, False])
+def test_rerun_of_a_stopped_merge_equals_a_clean_run(spark, monkeypatch, stop, incremental):
+    early, late = _batch(spark, STAMP_1, [1, 2, 21]), _batch(spark, STAMP_2, [1, 3, 8])
+    no_vendor = _batch(spark, STAMP_2, [2]).withColumn("VendorID", F.lit(None).cast("int"))
+    repeated = _batch(spark, STAMP_2, [3])
+    late = late.unionByName(no_vendor).unionByName(repeated)
+    raw = early.unionByName(late)
+
+    def merge(wh):
+        sb.incremental_update(wh, raw) if incremental else sb.upsert_into_staging(wh, stage_trips(late))
+
+    clean, wh = Warehouse.fresh(spark, "test-clean"), Warehouse.fresh(spark, "test-stopped")
+    for each in (clean, wh):
+        sb.full_build(each.staging, early)
+    merge(clean)
+    put = StagingTable.put
+
+    def stopped(table, rows):
+        if stop != "before":
+            put(table, rows.filter("vendor_id = 1") if stop == "during" else rows)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(StagingTable, "put", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge(wh)
+    monkeypatch.setattr(StagingTable, "put", put)
+    merge(wh)
+    assert _rows(wh.staging.read()) == _rows(clean.staging.read())
+    assert wh.staging.read().filter("vendor_id IS NULL").count() == 1
+    assert wh.staging.runs.read()["done"] is True
+
 
-    wh = Warehouse.fresh(spark, "test-rerun-upsert")
+def test_a_failed_full_build_leaves_the_old_table(spark):
+    wh = Warehouse.fresh(spark, "test-failed-build")
     sb.full_build(wh.staging, _batch(spark, STAMP_1, [1, 2]))
-    raw = _batch(spark, STAMP_1, [1, 2]).unionByName(_batch(spark, STAMP_2, [3, 8]))
-    # A run that recorded its watermark, committed part of its rows and stopped.
-    MetadataLog(spark, f"{wh.staging.root}/_runs").write({"after": STAMP_1.isoformat(), "done": False})
-    wh.staging.append(with_pickup_month(stage_trips(_batch(spark, STAMP_2, [3]))))
-    sb.incremental_update(wh, raw)
-    assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8]
-    assert wh.staging.runs.read()["done"] is True
+    before = _rows(wh.staging.read())
+    with pytest.raises(Exception, match="recovery drill"):
+        sb.full_build(wh.staging, raw_load.interrupt_after_first_partition(_batch(spark, STAMP_2).repartition(4)))
+    assert _rows(wh.staging.read()) == before
+
+
+def _rows_scanned(spark, df):
+    """Rows that the file scans of ``df`` put out."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.collect()
+        leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_other_months_and_older_batches_are_not_read(spark):
+    wh = Warehouse.fresh(spark, "test-pruning")
+    rows = _batch(spark, STAMP_1, [1, 2, 21])
+    raw_load.ingest(wh.raw, rows, STAMP_1)
+    raw_load.ingest(wh.raw, _batch(spark, STAMP_2, [8]), STAMP_2)
+    march = wh.raw.read(months=[dt.date(2024, 3, 1)])
+    expected = wh.raw.read().filter("month(tpep_pickup_datetime) = 3").count()
+    assert 0 < _rows_scanned(spark, march) == expected < wh.raw.read().count()
+    assert _rows_scanned(spark, wh.raw.read(after=STAMP_1)) == 1
+    assert _rows_scanned(spark, wh.raw.read(after=STAMP_2)) == 0
+
+
+def test_views_follow_merges_and_start_empty(spark):
+    wh = Warehouse.fresh(spark, "test-views")
+    sb.full_build(wh.staging, _batch(spark, STAMP_1).limit(0))
+    assert sb.check_and_publish(spark, wh).views_published
+    trips = lambda: spark.sql("SELECT sum(total_trips) FROM final.daily_summary").first()[0]
+    assert trips() is None
+    sb.incremental_update(wh, _batch(spark, STAMP_1, [1]))
+    assert trips() == 1
+    no_fare = stage_trips(_batch(spark, STAMP_2, [2])).withColumn("extra", F.lit(None).cast("double"))
+    other = Warehouse.fresh(spark, "test-views-held")
+    sb.upsert_into_staging(other, no_fare)
+    assert not sb.check_and_publish(spark, other).views_published
+    assert other.checks.read() == {"status": "failed", "failures": {"extra": 1}}
+    assert trips() == 1
 
 
 def test_listing_a_landing_folder_reads_metadata_only(spark):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 
+from edge_rows import raw_edge_rows
 from pyspark.sql import functions as F
 
 from meterflow import schema as S
 from meterflow.operators.staging import stage_trips
 from meterflow.plans import jobs
+from meterflow.plans.staging_build import upsert_into_staging
+from meterflow.plans.warehouse import Warehouse
 from meterflow.streaming import jobs as stream_jobs
-from meterflow.streaming.staging import arrival
+from meterflow.streaming.staging import arrival, start_staging_stream
 
 
 def _bag(df, cols):
@@ -37,6 +40,21 @@ def test_stream_restart_stages_every_row_once(spark, data_root):
     assert _bag(restarted, S.STAGING_COLUMNS) == _bag(expected, S.STAGING_COLUMNS)
 
 
+def test_streams_and_merges_share_the_staging_table(spark):
+    wh = Warehouse.fresh(spark, "test-shared-staging")
+
+    def stream(keys, stamp):
+        rows = raw_edge_rows(spark).filter(F.col("VendorID").isin(keys))
+        wh.raw.create_if_absent(S.RAW_SCHEMA)
+        wh.raw.write_batches(rows.withColumn(S.LOAD_STAMP, F.lit(stamp).cast("timestamp_ntz")), stamp[:4])
+        start_staging_stream(wh.raw, wh.staging, f"{wh.root}/_checkpoints/staging").awaitTermination()
+
+    stream([1, 2], "2024-02-01 00:00:00")
+    upsert_into_staging(wh, stage_trips(raw_edge_rows(spark).filter("VendorID IN (2, 3)")))
+    stream([8], "2025-02-01 00:00:00")
+    assert sorted(r["vendor_id"] for r in wh.staging.read().collect()) == [1, 2, 3, 8]
+
+
 def test_hourly_windows_do_not_depend_on_micro_batches(spark, data_root):
     folder = f"{data_root}/sf0.001"
     one, eight = (stream_jobs.stream_hourly_windows_late(spark, folder, n) for n in (1, 8))
