@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import let, split_words, stored, without_ids
+from meterflow.llm.frames import let, marked, split_words, stored, without_ids
 
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -130,5 +130,6 @@ def find_leaks(
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` less those with the id of a document that holds a benchmark passage."""
-    return without_ids(docs, find_leaks(docs, benchmark, size, id_col, text_col).where("n_hit > 0"), id_col)
+    """The rows of ``docs`` less those that hold a benchmark passage, whatever their ids."""
+    rows, mark = marked(docs, id_col, text_col)
+    return without_ids(rows, find_leaks(rows, benchmark, size, mark, text_col).where("n_hit > 0"), mark).drop(mark)

@@ -76,6 +76,18 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 
 
+def marked(docs: DataFrame, id_col: str, *judged: str) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, and its name: the id and hashes of the columns a verdict rests on.
+
+    Ids may be NULL or repeated. Rows with equal marks get equal verdicts, so a
+    verdict can be carried back by the mark.
+    """
+    name = unused_name(docs, "mark")
+    values = [F.coalesce(docs[c].cast("string"), F.lit("")) for c in judged]
+    hashes = [h.alias(f"{kind}{i}") for i, v in enumerate(values) for kind, h in (("x", F.xxhash64(v)), ("c", F.crc32(v.cast("binary"))))]
+    return docs.withColumn(name, F.struct(docs[id_col].alias("id"), *hashes)), name
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` less the rows whose id is in ``ids`` (one column ``id``); NULL counts as an id."""
     gone = broadcast_if_small(stored(ids.select("id").distinct(), "ids"))

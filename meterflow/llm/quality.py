@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import broadcast_if_small, let, split_words, stored, without_ids
+from meterflow.llm.frames import broadcast_if_small, let, marked, split_words, stored, without_ids
 
 SPACE = r"[ \t-\r]"
 SYMBOLS = "#*$%&|<>"
@@ -139,5 +139,6 @@ def judge(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id", text_
 
 
 def kept_documents(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` less those with the id of a rejected one; see ``judge``."""
-    return without_ids(docs, judge(docs, rules, id_col, text_col, host_col).where("not kept"), id_col)
+    """The rows of ``docs`` less the rejected ones, whatever their ids; see ``judge``."""
+    rows, mark = marked(docs, id_col, text_col, host_col)
+    return without_ids(rows, judge(rows, rules, mark, text_col, host_col).where("not kept"), mark).drop(mark)
