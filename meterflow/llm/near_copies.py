@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import components
 from meterflow.llm.decontaminate import run_hashes, words_of
-from meterflow.llm.frames import broadcast_if_small, let, stored, texts, without_ids
+from meterflow.llm.frames import broadcast_if_small, let, stored, texts, unused_name, without_ids
 
 #: Bands of MinHash values; a pair at 0.8 shares none of them once in 200 million times.
 BANDS, BAND_SIZE = 48, 5
@@ -216,6 +216,14 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col:
 
 
 def first_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their class; rows without an id stay."""
-    later = near_copies(docs, threshold, size, id_col, text_col).where("id <> class_id")
-    return without_ids(docs, later, id_col)
+    """One row of ``docs`` for each class: the one with the smallest id, or one of these if the id is repeated.
+
+    Rows without an id come after all others.
+    """
+    # Row numbers hold only once they are stored: another read may deal the rows differently.
+    row = unused_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    key = unused_name(rows, "key")
+    keyed_rows = rows.select(F.struct(rows[id_col].isNull().alias("none"), rows[id_col].alias("id"), rows[row].alias("row")).alias(key), text_col)
+    later = near_copies(keyed_rows, threshold, size, key, text_col).where("id <> class_id")
+    return without_ids(rows, later.select(F.col("id.row").alias("id")), row).drop(row)
