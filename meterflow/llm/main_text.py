@@ -29,8 +29,12 @@ INLINE = frozenset(
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements whose content is never shown as text of the page.
 HIDDEN = "script|style|template|noscript|title|textarea|select|svg|iframe"
+#: What ends a tag's name; a hyphen goes on with it, as in custom elements.
+NAME_END = r"(?=[\s/>]|\Z)"
+#: A drawing closed in its own tag has no end tag.
+EMPTY_SVG = rf"""<svg{NAME_END}(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\b[^>]*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[/!?a-zA-Z][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|{EMPTY_SVG}|<({HIDDEN}){NAME_END}.*?(?:</\1{NAME_END}[^>]*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[/!?a-zA-Z][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
