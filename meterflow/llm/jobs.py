@@ -62,7 +62,7 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts per document, and whether it is kept given the failures of its source."""
     judged = quality.judge(read_table(spark, data_dir, "documents"))
-    return judged.select(F.col("id").alias("doc_id"), "m.*", "base_failed", "kept", F.col("host").alias("source"), "host_rate")
+    return judged.select(F.col("id").alias("doc_id"), "m.*", "base_failed", "kept", F.col("host").alias("source"), "host_rate").drop("n_lines")
 
 
 #: The kinds of secret that every report counts apart.

@@ -25,7 +25,7 @@ class Rules:
     least_words: int = 50
     most_repeated: float = 0.5  # words in repeated three-word windows, as a share
     most_symbols: float = 0.3  # symbols a word
-    most_repeated_lines: float = 0.5  # lines equal to an earlier one, as a share of the words
+    most_repeated_lines: float = 0.5  # lines equal to an earlier one, as a share of the lines with a word
     suspect_symbols: float = 0.1
     suspect_repeated: float = 0.3
     shortest_word: float = 2.0  # mean characters a word
@@ -52,17 +52,18 @@ def repeated_words(words: Column) -> Column:
 def measures(text: Column) -> Column:
     """A struct of counts over the whole text."""
 
-    def counts(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    def counts(words: Column, lines: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
+            F.size(lines).cast("long").alias("n_lines"),
         )
 
-    return let(split_words(text, SPACE), counts)
+    with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    return let(split_words(text, SPACE), lambda words: let(with_word, lambda lines: counts(words, lines)))
 
 
 def base_failed(m: Column, rules: Rules) -> Column:
@@ -74,7 +75,7 @@ def failed(m: Column, rules: Rules) -> Column:
     return (
         base_failed(m, rules)
         | (m["n_symbols"] > rules.most_symbols * m["n_words"])
-        | (m["n_dup_lines"] > rules.most_repeated_lines * m["n_words"])
+        | (m["n_dup_lines"] > rules.most_repeated_lines * m["n_lines"])
     )
 
 
