@@ -9,11 +9,16 @@ counts and hashes, which are small enough to keep and to compare.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from meterflow.llm import bpe, brown, decontaminate, licences, near_copies, quality, repeats, secrets
+from meterflow.llm import bpe, brown, conversations, decontaminate, licences, near_copies, quality, repeats, secrets
 from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
@@ -118,3 +123,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a hash of the repaired turns per conversation.
+
+    The hash is of ``role:text`` lines. A conversation that comes in parts is hashed as they pass,
+    in order, since no part can be hashed without those before it.
+    """
+    parts = conversations.repair(turns)
+    lines = F.array_join(F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"])), "\n")
+    columns = ["conv_id", *conversations.COUNTS, "audit", "repaired_sha256"]
+    parts = parts.select(F.col("id").alias("conv_id"), "part", "whole", *conversations.COUNTS, "audit", F.when(F.size("turns") > 0, lines).alias("text"))
+    whole = parts.where("whole").withColumn("repaired_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).select(columns)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*columns[:-1], "text"]
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in names)))
+        for key, found in groupby(rows, lambda row: row[0]):
+            sums, audit, digest, lead = [0] * len(conversations.COUNTS), [], sha256(), b""
+            for _, *counts, edits, text in found:
+                sums = [a + b for a, b in zip(sums, counts)]
+                audit.append(edits)
+                if text is not None:
+                    digest.update(lead + text.encode())
+                    lead = b"\n"
+            yield pa.RecordBatch.from_pylist([dict(zip(columns, (key, *sums, "".join(audit), digest.hexdigest())))], schema)
+
+    schema = to_arrow_schema(whole.schema)
+    long = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionAll(long.mapInArrow(joined, whole.schema))
