@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meterflow.llm import bpe, brown, conversations, decontaminate, licences, near_copies, quality, repeats, secrets
+from meterflow.llm import bpe, brown, collocations, conversations, decontaminate, licences, near_copies, quality, repeats, secrets
 from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
@@ -153,3 +153,8 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
     schema = to_arrow_schema(whole.schema)
     long = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return whole.unionAll(long.mapInArrow(joined, whole.schema))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
