@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meterflow.llm import bpe, brown, collocations, conversations, decontaminate, licences, near_copies, quality, repeats, secrets
+from meterflow.llm import bpe, brown, collocations, conversations, decontaminate, licences, near_copies, quality, repeats, secrets, toxicity
 from meterflow.llm.frames import stored
 from meterflow.sources.tables import read_table
 
@@ -158,3 +158,14 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, under a model that one labelled document in five is held out of."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = lambda key: F.crc32(key.cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("labelled"), "toxic")
+    model = toxicity.learn(docs.join(labels, docs["doc_id"] == labels["labelled"]))
+    return toxicity.score(docs, model).select(
+        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "hits"
+    )
