@@ -44,8 +44,9 @@ REPORTED = set("said says saying called calls wrote quoted quote quotes word wor
 #: Words that address someone.
 ADDRESSED = set("you your youre you're u du dich dein tu te vous ton eres usted".split())
 
-#: What the weights are before any text has been seen: of a constant, the terms used, misspelled, reported and used at someone.
-PRIOR = np.array([-3.0, 1.5, 1.0, 0.1, 0.5])
+#: What the weights are before any text has been seen: of a constant, the terms used, those of them misspelled, the terms
+#: reported, and those used at someone. A misspelled term counts a little less than it would otherwise.
+PRIOR = np.array([-3.0, 1.5, -0.3, 0.1, 0.5])
 
 
 @dataclass
@@ -188,10 +189,8 @@ def features(hits: list[dict]) -> list[float]:
     """A constant, and the weight of the distinct words used, misspelled, reported and used at someone."""
     best: dict[tuple[int, str], float] = {}
     for h in hits:
-        kind = 3 if h["reported"] else 2 if h["slips"] else 1
-        best[kind, h["word"]] = h["weight"]
-        if h["addressed"] and kind != 3:
-            best[4, h["word"]] = h["weight"]
+        kinds = (3,) if h["reported"] else (1, *(2,) * (h["slips"] > 0), *(4,) * h["addressed"])
+        best |= {(kind, h["word"]): h["weight"] for kind in kinds}
     sums = [1.0, 0.0, 0.0, 0.0, 0.0]
     for (kind, _), weight in best.items():
         sums[kind] += weight
