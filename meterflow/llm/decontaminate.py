@@ -100,8 +100,10 @@ def find_leaks(
     table = stored(benchmark_windows(benchmark, size, item_col, item_text_col), "windows")
     sizes = sorted(row[0] for row in table.select("size").distinct().collect())
     blocks = max(1, math.ceil(table.count() / WINDOWS_A_BLOCK))
-    text = docs[text_col].cast("string").alias("text")
-    rows = docs.select(docs[id_col].alias("id"), F.monotonically_increasing_id().alias("row"), text, words_of(docs[text_col]).alias("words"))
+    rows = docs.select(docs[id_col].alias("id"), F.monotonically_increasing_id().alias("row"), docs[text_col].cast("string").alias("text"))
+    if blocks > 1:  # each block reads the table again, perhaps dealt out anew; stored numbers stay
+        rows = stored(rows, "numbered")
+    rows = rows.withColumn("words", words_of(F.col("text")))
 
     # A first, empty window carries the document itself through the join.
     none = [F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash")]

@@ -214,7 +214,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     included, and passages are judged on the input. Passages do not cross texts. Repeated
     rows remove each other; NULL and short texts have no spans; an empty table gives no rows.
     """
-    numbered = texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    # The table is read more than once, perhaps dealt out anew each time, so a row is known by what it holds.
+    # Equal rows have one number and, repeating each other, one result.
+    numbered = texts(docs, id_col, text_col).withColumn("row", F.xxhash64("id", "text"))
     runs = numbered.select("row", "text").mapInArrow(
         by_row(lambda b, n: stretches(b.column("text")[n].as_py().encode()), ["row", "anchor", "whole", "first", "last"]),
         "row long, anchor long, whole long, first long, last long",
@@ -249,7 +251,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spans, kind), pa.array(kept)], names=["row", "spans", "kept"])
 
     kind = "array<struct<start:long,end:long>>"
-    cuts = touched.join(places, "row", "left").select("row", "text", "runs", "places").mapInArrow(removed, f"row long, spans {kind}, kept string")
+    cuts = touched.join(places, "row", "left").select("row", "text", "runs", "places").mapInArrow(removed, f"row long, spans {kind}, kept string").dropDuplicates(["row"])
     whole = numbered.select("row", "id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("whole"))
     return whole.join(cuts, "row", "left").select(
         "id", "n_bytes", F.coalesce("spans", F.array().cast(kind)).alias("spans"), F.coalesce("kept", "whole").alias("kept_sha256")
