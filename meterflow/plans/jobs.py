@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schema as S
-from meterflow.operators import marts, profiles, quality, regression, sampling, sketches
+from meterflow.operators import demand, marts, profiles, quality, regression, sampling, sketches
 from meterflow.operators.staging import reject_counts, stage_trips
-from meterflow.plans import raw_load
+from meterflow.plans import history, raw_load, reload
 from meterflow.plans import staging_build as sb
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources import conform, landing
@@ -33,9 +33,15 @@ LOAD_STAMP = dt.datetime(2025, 7, 1, 2, 7, 13)
 STAGED_THROUGH = dt.datetime(2025, 5, 1, 2, 7, 13)
 # The landing area's re-delivered monthly file.
 REDELIVERED_FILE = "yellow_tripdata_2025-05.parquet"
+# Stamp of the batch that file was first loaded with.
+REDELIVERED_BATCH = dt.datetime(2025, 6, 1, 2, 7, 13)
 # Months expected in the landing area, and the months the loader fetches.
 MANIFEST_FIRST, MANIFEST_LAST = dt.date(2023, 11, 1), dt.date(2025, 7, 1)
 LANDING_FIRST, LANDING_LAST = dt.date(2024, 5, 1), dt.date(2025, 6, 1)
+# The months in the raw table, the month to forecast from those before it, and the first day of the congestion fee.
+LOADED_FROM, LOADED_UNTIL = dt.datetime(2024, 7, 1), dt.datetime(2025, 6, 1)
+FORECAST_FROM = dt.datetime(2025, 5, 1)
+FEE_BEGAN, FEE_DAYS = dt.datetime(2025, 1, 5), 84
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +146,15 @@ def raw_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.raw.read()
 
 
+def raw_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all delivered months, create the raw table from what was landed, and load it."""
+    wh = Warehouse.fresh(spark, "first-load")
+    landing.land_delivered(src.landed_tables(spark, data_dir), f"{wh.root}/landing")
+    folders = [folder for folder, _, _ in landing.landed_month_folders(spark, f"{wh.root}/landing")]
+    raw_load.first_load(wh.raw, folders, LOAD_STAMP)
+    return wh.raw.read()
+
+
 # Staging -----------------------------------------------------------------
 
 
@@ -248,6 +263,24 @@ def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sb.check_and_publish(spark, wh).report
 
 
+def monthly_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monthly load once per landed file, and how each run ended."""
+    wh = _seeded_raw(spark, data_dir, "run-history")
+    sb.full_build(wh.staging, src.raw_trips(spark, data_dir))
+    history.run_files(wh, src.landed_tables(spark, data_dir), LOAD_STAMP, dt.timedelta(hours=1))
+    return history.run_history(wh)
+
+
+def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily summary after a loaded month was replaced by its re-delivered file."""
+    wh = _seeded_raw(spark, data_dir, "month-reload")
+    sb.full_build(wh.staging, src.raw_trips(spark, data_dir))
+    store = wh.store("final", "daily_summary_table")
+    store.write(marts.daily_summary(wh.staging.read()))
+    reload.reload_month(wh, _redelivered(spark, data_dir), REDELIVERED_BATCH, LOAD_STAMP, store)
+    return store.read()
+
+
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored daily summary current by recomputing only touched days."""
     wh = _built_staging(spark, data_dir, "daily-refresh", _earlier_raw(spark, data_dir))
@@ -366,6 +399,26 @@ def zone_flow_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.zone_flow_balance_daily(staged(spark, data_dir))
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far fewer or more trips than usual for the weekday, as after an incomplete or a double load."""
+    return demand.daily_volume_alerts(staged(spark, data_dir), LOADED_FROM, LOADED_UNTIL)
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone that another trip on the same route started within five minutes of."""
+    return demand.shareable_trips(staged(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone in the last loaded month, forecast from the months before, beside what happened."""
+    return demand.zone_demand_forecast(staged(spark, data_dir), LOADED_FROM, FORECAST_FROM, LOADED_UNTIL)
+
+
+def congestion_fee_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, charges and speed per pickup zone in equal spans before and after the congestion fee began."""
+    return demand.fee_effect(staged(spark, data_dir), FEE_BEGAN, FEE_DAYS)
+
+
 def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile fare per day (rank error under 1%)."""
     return sketches.daily_fare_quantiles(staged(spark, data_dir))

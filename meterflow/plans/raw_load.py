@@ -15,6 +15,7 @@ load.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
 from pyspark.sql import DataFrame
@@ -112,23 +113,54 @@ def interrupt_after_first_partition(rows: DataFrame) -> DataFrame:
     return rows.filter(F.coalesce(stop.cast("boolean"), F.lit(True)))
 
 
-def month_batches(landed: list[DataFrame], first_stamp: dt.datetime, step: dt.timedelta) -> list[tuple[DataFrame, dt.datetime]]:
-    """One batch per landed monthly file, in month order, stamped ``first_stamp + k * step``.
+def file_month(path: str) -> str:
+    """The month, as ``YYYY-MM``, that the last element of a path names; the path itself if it names none."""
+    found = re.search(r"(\d{4}-\d{2})[^/]*$", path)
+    return found.group(1) if found else path
 
-    The list of files is read from the data (one row per file), then each
-    batch is a filter of the conformed rows on its file.
-    """
-    files = []
-    for t in landed:
-        files += [(r["source_file"], t) for r in t.select("source_file").distinct().collect()]
-    def month_of(path: str) -> str:
-        m = re.search(r"(\d{4}-\d{2})[^/]*$", path)
-        return m.group(1) if m else path
-
-    files.sort(key=lambda ft: (month_of(ft[0]), ft[0]))
+
+def files_by_month(landed: list[DataFrame]) -> list[tuple[str, DataFrame]]:
+    """The path and rows of each landed monthly file, in month order. The files are read from the data."""
+    files = [(row["source_file"], t) for t in landed for row in t.select("source_file").distinct().collect()]
+    return [(path, t.filter(F.col("source_file") == path)) for path, t in sorted(files, key=lambda f: (file_month(f[0]), f[0]))]
+
+
+def month_batches(landed: list[DataFrame], first_stamp: dt.datetime, step: dt.timedelta) -> list[tuple[DataFrame, dt.datetime]]:
+    """One batch per landed monthly file, in month order, stamped ``first_stamp + k * step``."""
     out = []
-    for k, (path, t) in enumerate(files):
+    for k, (_, rows) in enumerate(files_by_month(landed)):
         stamp = first_stamp + k * step
-        rows = stamp_load(conform_by_name(t.filter(F.col("source_file") == path)), stamp)
-        out.append((rows, stamp))
+        out.append((stamp_load(conform_by_name(rows), stamp), stamp))
     return out
+
+
+# From the narrowest to the widest: where months differ, the later type here holds the values of all.
+WIDTHS = [T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()]
+
+
+def widest_template(delivered: list[T.StructType]) -> T.StructType:
+    """Raw table schema that holds the values of every delivered month.
+
+    As :func:`raw_template`, but a column takes the widest of the types it comes in. A column
+    that no month has keeps its usual type.
+    """
+    found: dict[str, list[T.DataType]] = {}
+    for field in (f for schema in delivered for f in schema.fields):
+        found.setdefault(field.name.lower(), []).append(field.dataType)
+    widest = lambda name, usual: max(found.get(name.lower(), [usual]), key=WIDTHS.index)
+    fields = [T.StructField(name, widest(name, usual), True) for name, usual in S.RAW_SOURCE_FIELDS]
+    return T.StructType([*fields, T.StructField(S.LOAD_STAMP, T.TimestampNTZType(), True)])
+
+
+def first_load(table: RawTable, folders: list[str], load_ts: dt.datetime) -> None:
+    """Create the raw table from the columns found in landed month folders, and load them all.
+
+    Folders with the same columns are read together. Rerun after a failure, it ends as one clean load.
+    """
+    layouts: dict[str, list[str]] = {}
+    for folder in folders:
+        layouts.setdefault(table.spark.read.parquet(folder).schema.json(), []).append(folder)
+    template = widest_template([T.StructType.fromJson(json.loads(s)) for s in layouts])
+    table.create_if_absent(template)
+    batch = prepare_batch([table.spark.read.parquet(*paths) for paths in layouts.values()], load_ts, table.schema())
+    ingest(table, batch, load_ts)

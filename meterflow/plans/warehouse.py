@@ -126,6 +126,30 @@ class MetadataLog:
         write_text(self.spark, f"{self.root}/v{nxt:010d}.json", json.dumps(document))
 
 
+class HiddenLoads:
+    """Load stamps whose rows are stored but not part of a table.
+
+    A load can so be written in full and then take another's place at once: one
+    small file, put in place by a rename, shows the new and hides the old.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stamp_col: str):
+        self.log = MetadataLog(spark, f"{root}/_hidden")
+        self.stamp_col = stamp_col
+
+    def stamps(self) -> list[dt.datetime]:
+        return [dt.datetime.fromisoformat(s) for s in self.log.read() or []]
+
+    def change(self, show: dt.datetime | None = None, hide: dt.datetime | None = None) -> None:
+        stamps = {*self.stamps(), hide} - {show, None}
+        self.log.write(sorted(s.isoformat() for s in stamps))
+
+    def condition(self) -> str:
+        """SQL that the table's own rows satisfy."""
+        shown = [f"`{self.stamp_col}` <> TIMESTAMP_NTZ '{s.isoformat(sep=' ')}'" for s in self.stamps()]
+        return f"(`{self.stamp_col}` IS NULL OR ({' AND '.join(shown)}))" if shown else "TRUE"
+
+
 def batch_label(stamp: F.Column) -> F.Column:
     """Partition label of a load batch: its stamp as text, or 'unstamped'.
 
@@ -203,6 +227,8 @@ class RawTable:
         self._schema_log = MetadataLog(spark, f"{self.root}/_schema")
         self._attached_log = MetadataLog(spark, f"{self.root}/_attached")
         self.loads = MetadataLog(spark, f"{self.root}/_loads")
+        self.arrivals = MetadataLog(spark, f"{self.root}/_arrivals")
+        self.hidden = HiddenLoads(spark, self.root, S.LOAD_STAMP)
         # Table metadata read once per instance and refreshed on its own writes.
         self._schema_cache: T.StructType | None = None
         self._attached_cache: list[dict] | None = None
@@ -305,8 +331,15 @@ class RawTable:
         df = df.select(*table_schema.fieldNames())
         for entry in adopted:
             df = self._conformed(entry["path"], table_schema).unionByName(df)
+        if S.LOAD_STAMP in table_schema.fieldNames():
+            df = df.filter(self.hidden.condition())
         return df if after is None else newer_than(df, S.LOAD_STAMP, after)
 
+    def batch(self, stamp: dt.datetime) -> DataFrame:
+        """The rows that the load with this stamp wrote, hidden or not; no other batch is read."""
+        rows = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        return rows.filter(F.col(BATCH_COLUMN) == batch_label_of(stamp)).select(*self.schema().fieldNames())
+
     def batches(self) -> list[str]:
         return [n.split("=", 1)[1] for n in list_dirs(self.spark, self.root) if n.startswith(f"{BATCH_COLUMN}=")]
 
@@ -372,6 +405,7 @@ class StagingTable:
         self.root = root.rstrip("/")
         self.builds = VersionedStore(spark, self.root)
         self.runs = MetadataLog(spark, f"{self.root}/_runs")
+        self.hidden = HiddenLoads(spark, self.root, "_etl_extract_dt")
 
     def exists(self) -> bool:
         return self.builds.exists()
@@ -380,9 +414,10 @@ class StagingTable:
         """The folder of the current build; an empty one is made if there is none."""
         return self.builds.current_path() or self.replace(self.read(with_partition=True))
 
-    def read(self, with_partition: bool = False) -> DataFrame:
+    def read(self, with_partition: bool = False, with_hidden: bool = False) -> DataFrame:
         if self.exists():
             df = self.builds.read(self.STORED)
+            df = df if with_hidden else df.filter(self.hidden.condition())
         else:
             df = self.spark.createDataFrame([], self.STORED)
         return df if with_partition else df.select(*S.STAGING_COLUMNS)
@@ -427,6 +462,8 @@ class Warehouse:
         self.raw = RawTable(spark, f"{self.root}/raw/yellow_taxi_trips")
         self.staging = StagingTable(spark, f"{self.root}/staging/trips")
         self.checks = MetadataLog(spark, f"{self.root}/final/_checks")
+        self.history = MetadataLog(spark, f"{self.root}/final/_history")
+        self.reloads = MetadataLog(spark, f"{self.root}/final/_reloads")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Warehouse:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow import schema as S
 from meterflow.plans.jobs import LANDING_FIRST, LANDING_LAST
+from meterflow.plans.raw_load import files_by_month
 from meterflow.plans.warehouse import Warehouse
 from meterflow.sources import landing
 from meterflow.sources import tables as src
@@ -57,6 +58,22 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.raw.read()
 
 
+def stream_raw_ingest_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed monthly files ingested as a stream, each stamped with its time in the landing listing."""
+    wh = Warehouse.fresh(spark, "stream-stamps")
+    wh.raw.create_if_absent(S.RAW_SCHEMA)
+    wh.raw.attach(src.table_path(data_dir, "raw_trips"))
+    tables = src.landed_tables(spark, data_dir)
+    landing.land_delivered(tables, f"{wh.root}/landing")
+    delivered = files_by_month(tables)
+    listed = {r["path"]: r["modified_at"] for r in src.landed_files(spark, data_dir).select("path", "modified_at").collect()}
+    times = {path.rsplit("/", 1)[-1]: listed.get(path) for path, _ in delivered}
+    files = [(folder, name, month, times[name]) for folder, name, month in landing.landed_month_folders(spark, f"{wh.root}/landing")]
+    ingest.announce(spark, f"{wh.root}/_arrivals", files)
+    ingest.start_raw_ingest_stream(wh.raw, f"{wh.root}/_arrivals", f"{wh.root}/_checkpoints/raw_ingest").awaitTermination()
+    return wh.raw.read()
+
+
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table maintained from the raw table read as a stream."""
     wh = _raw_as_files(spark, data_dir, "stream-staging")
