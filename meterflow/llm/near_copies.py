@@ -5,9 +5,9 @@ are compared a few at a time. After each step the posterior probability that
 the pair reaches the threshold decides whether it is looked at further.
 What is left is verified on the full shingle sets.
 
-Texts with equal shingle sets are one text with several copies. A large group is cut into
-blocks, and each pair of blocks is a task of its own; what leaves it is a row
-per text, never a row per pair.
+Texts with equal shingle sets are one text with several copies. Candidate groups are cut into
+blocks, and only blocks with a band of MinHash values in common are compared, each pair
+by itself. What leaves a comparison is a row per text, never a row per pair.
 """
 
 from __future__ import annotations
@@ -158,6 +158,33 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, key binary, bands array<long>")
 
 
+def in_blocks(banded: DataFrame) -> DataFrame:
+    """Texts that share a band with others: ``key``, ``band`` and ``block``, from a row per text and band.
+
+    A text's home is the largest of its bands, so that near copies mostly share a home.
+    The texts at home in a band are cut into blocks of about BLOCK.
+    """
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "band")
+    homes = members.groupBy("key").agg(F.max(F.struct("n", "band")).alias("home"))
+    part = F.pmod(F.xxhash64("key"), F.ceil(F.col("home.n") / BLOCK))
+    return members.join(homes.select("key", F.xxhash64("home.band", part).alias("block")), "key").select("key", "band", "block")
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """The pairs ``i``, ``j`` of blocks with a band in common, once for each ``block`` in them, with its ``side``.
+
+    Each text is in one block, so two texts meet once. Texts that no band joins rarely
+    meet, however long the chain of similar texts between them.
+    """
+    seen = members.select("band", "block").distinct()
+    pairs = seen.join(seen.select("band", F.col("block").alias("other")), "band").where("block <= other")
+    pairs = pairs.select(F.col("block").alias("i"), F.col("other").alias("j")).distinct()
+    end = lambda block, side: F.struct(F.col(block).alias("block"), F.lit(side).alias("side"))
+    ends = F.when(F.col("i") == F.col("j"), F.array(end("i", 2))).otherwise(F.array(end("i", 0), end("j", 1)))
+    return pairs.select("i", "j", F.explode(ends).alias("end")).select("i", "j", "end.*")
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class and number of links of every document.
 
@@ -174,35 +201,26 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col:
     distinct = keys.groupBy("key").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"), F.min("id").alias("bearer"), F.min("id.id").alias("first_id"))
     distinct = stored(distinct, "texts")
 
-    # Texts that share a band with others, each linked to the smallest of them.
-    banded = distinct.select("key", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    groups = components(banded.join(buckets, "band").select(F.col("key").alias("a"), F.col("low").alias("b")))
-    members = stored(groups.unionAll(groups.select(F.col("root"), "root").distinct()).toDF("key", "root"), "groups")
+    members = stored(distinct.select("key", F.explode("bands").alias("band")).transform(in_blocks), "members")
+    pairs = block_pairs(members)
+    homes = members.select("key", "block").distinct()
 
     # One document of each text in a group brings the shingles.
-    bearers = broadcast_if_small(stored(members.join(distinct.drop("bands"), "key").select("key", "root", "copies", "bearer.*"), "bearers"))
+    bearers = broadcast_if_small(stored(homes.join(distinct.drop("bands"), "key").select("key", "block", "copies", "bearer.*"), "bearers"))
     same = docs["id"].eqNullSafe(bearers["id"]) & (F.xxhash64(docs["text"]) == bearers["mark"])
-    again = docs.join(bearers, same).select("key", "root", "copies", shingles(docs["text"], size).alias("found"))
+    again = docs.join(bearers, same).select("key", "block", "copies", shingles(docs["text"], size).alias("found"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("found")
             values, ends = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
             sets = [values[s:e].tobytes() for s, e in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "root", "copies")), pa.array(sets, pa.binary())], names=["key", "root", "copies", "found"])
-
-    sets = stored(again.mapInArrow(packed, "key binary, root binary, copies long, found binary").dropDuplicates(["key"]), "sets")
-    blocks = sets.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda x: F.struct(F.least(x, "own").alias("i"), F.greatest(x, "own").alias("j"), F.when(x == F.col("own"), 2).when(F.col("own") < x, 0).otherwise(1).alias("side")),
-    )
-    dealt = sets.join(blocks, "root").withColumn("own", own).select("root", "key", "copies", "found", F.explode(others).alias("to"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "block", "copies")), pa.array(sets, pa.binary())], names=["key", "block", "copies", "found"])
+
+    sets = again.mapInArrow(packed, "key binary, block long, copies long, found binary").dropDuplicates(["key"])
     floors = least_matches(threshold)
-    found = dealt.select("root", "to.*", "key", "copies", "found").groupBy("root", "i", "j")
-    links = stored(found.applyInPandas(lambda x: links_of(x.drop(columns=["root", "i", "j"]), threshold, floors), "key binary, low binary, links long"), "near")
+    found = sets.join(pairs, "block").select("i", "j", "side", "key", "copies", "found").groupBy("i", "j")
+    links = stored(found.applyInPandas(lambda x: links_of(x.drop(columns=["i", "j"]), threshold, floors), "key binary, low binary, links long"), "near")
 
     classes = components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))
