@@ -33,8 +33,8 @@ VALUES = BANDS * BAND_SIZE
 STEP = 16
 #: A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-9
-#: Texts in a block.
-BLOCK = 500
+#: Texts in a block, and steps from text to text within which they share one.
+BLOCK, HOPS = 500, 2
 
 MIX = np.random.default_rng(1).integers(1, 2**63, size=(2, VALUES), dtype=np.uint64) | np.uint64(1)
 
@@ -161,14 +161,19 @@ def keyed(rows: DataFrame) -> DataFrame:
 def in_blocks(banded: DataFrame) -> DataFrame:
     """Texts that share a band with others: ``key``, ``band`` and ``block``, from a row per text and band.
 
-    A text's home is the largest of its bands, so that near copies mostly share a home.
-    The texts at home in a band are cut into blocks of about BLOCK.
+    Texts of a dense group get one home: the lowest number heard within HOPS steps from
+    text to text. In a long chain the number doesn't get far, so it has many homes. The
+    texts of a home are cut into blocks of about BLOCK.
     """
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = banded.join(shared, "band")
-    homes = members.groupBy("key").agg(F.max(F.struct("n", "band")).alias("home"))
-    part = F.pmod(F.xxhash64("key"), F.ceil(F.col("home.n") / BLOCK))
-    return members.join(homes.select("key", F.xxhash64("home.band", part).alias("block")), "key").select("key", "band", "block")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = stored(banded.join(shared, "band").select("key", "band"), "shared")
+    homes = members.select("key").distinct().withColumn("home", F.xxhash64("key"))
+    for _ in range(HOPS):
+        heard = members.join(homes, "key").groupBy("band").agg(F.min("home").alias("home"))
+        homes = stored(members.join(heard, "band").groupBy("key").agg(F.min("home").alias("home")), "homes")
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("key", F.lit(1)), F.col("parts"))
+    return members.join(homes.join(sizes, "home").select("key", F.xxhash64("home", part).alias("block")), "key").select("key", "band", "block")
 
 
 def block_pairs(members: DataFrame) -> DataFrame:
