@@ -149,3 +149,40 @@ def fee_effect(staged: DataFrame, began: dt.datetime, days: int) -> DataFrame:
     change = F.expr("(trips_after - trips_before) / NULLIF(trips_before, 0) * 100")
     columns = ["avg_total_before", "avg_total_after", "avg_speed_before", "avg_speed_after", "charged_share"]
     return found.select("pu_location_id", "trips_before", "trips_after", change.alias("trips_change_pct"), *columns)
+
+
+def active_trips_hourly(staged: DataFrame, first: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Trips under way at once in every clock hour from ``first`` until before ``end``: the most, and the mean.
+
+    A pickup adds one to the trips under way, a dropoff takes one away. These changes are
+    summed up by moment before they are put in order, so an hour has at most as many rows
+    as moments with a change, however many trips it has. Rows with the same vendor,
+    pickup and dropoff are one trip. Hours without trips are in the result.
+    """
+    hour_us = HOUR * 1_000_000
+    span = [_seconds(t) * 1_000_000 for t in (first, end)]
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).cast("long").alias("change"))
+    trips = (
+        staged.where((F.col("tpep_pickup_datetime") < ts_literal(end)) & (F.col("tpep_dropoff_datetime") > ts_literal(first)))
+        .select("vendor_id", epoch_micros("tpep_pickup_datetime").alias("start"), epoch_micros("tpep_dropoff_datetime").alias("stop"))
+        .distinct()
+    )
+    # The trips already under way at ``first`` count from there.
+    begun = change(F.greatest("start", F.lit(span[0])), 1)
+    changes = trips.select(F.inline(F.array(begun, change(F.col("stop"), -1)))).where(F.col("at") < span[1])
+    every_hour = staged.sparkSession.range(*span, hour_us).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("change"))
+
+    moments = changes.unionByName(every_hour).groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour", F.floor(F.col("at") / hour_us))
+    within = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = (
+        moments.withColumn("more", F.sum("change").over(within))
+        .groupBy("hour")
+        .agg(F.max("more").alias("peak"), F.sum("change").alias("net"), F.sum(F.col("change") * ((F.col("hour") + 1) * hour_us - F.col("at"))).alias("lasting"))
+    )
+    earlier = Window.partitionBy(F.lit(1)).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # of one row an hour
+    carried = F.coalesce(F.sum("net").over(earlier), F.lit(0))
+    return hours.select(
+        from_epoch_seconds(f"hour * {HOUR}").alias("hour_start"),
+        (carried + F.col("peak")).alias("peak_trips"),
+        (carried + F.col("lasting") / hour_us).alias("avg_trips"),
+    )

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schema as S
-from meterflow.operators import demand, marts, profiles, quality, regression, sampling, sketches
+from meterflow.operators import audits, demand, durations, marts, profiles, quality, regression, sampling, sketches
+from meterflow.operators.merge import ts_literal
 from meterflow.operators.staging import reject_counts, stage_trips
-from meterflow.plans import history, raw_load, reload
+from meterflow.plans import history, raw_load, reload, summary_history
 from meterflow.plans import staging_build as sb
 from meterflow.plans.warehouse import Warehouse
+from meterflow.session import new_run_dir
 from meterflow.sources import conform, landing
 from meterflow.sources import tables as src
 
@@ -291,6 +293,16 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def daily_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily summary: first those up to the last load but one, then the newest added."""
+    wh = _built_staging(spark, data_dir, "summary-history")
+    store, trips = wh.store("final", "daily_summary_history"), wh.staging.read()
+    stamp = F.col(summary_history.STAMP)
+    summary_history.record_loads(store, trips.where(stamp.isNull() | (stamp <= ts_literal(STAGED_THROUGH))))
+    summary_history.record_loads(store, trips)
+    return summary_history.summary_versions(store)
+
+
 # Summaries over staged trips ---------------------------------------------
 
 
@@ -419,6 +431,33 @@ def congestion_fee_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.fee_effect(staged(spark, data_dir), FEE_BEGAN, FEE_DAYS)
 
 
+def active_trips_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many taxis carry passengers at the same time, hour by hour, to size the fleet."""
+    return demand.active_trips_hourly(staged(spark, data_dir), LOADED_FROM, LOADED_UNTIL)
+
+
+def overcharge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips charged more than twice the usual fare of comparable trips."""
+    return audits.overcharged_trips(staged(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's trips beside the durations that a model of the months before estimates.
+
+    The estimates are NULL if there are no earlier trips to learn from.
+    """
+    trips = _built_staging(spark, data_dir, "duration-model").staging.read()
+    pickup = F.col("tpep_pickup_datetime")
+    past = trips.where((pickup >= ts_literal(LOADED_FROM)) & (pickup < ts_literal(FORECAST_FROM)))
+    ahead = trips.where((pickup >= ts_literal(FORECAST_FROM)) & (pickup < ts_literal(LOADED_UNTIL)))
+    ahead = ahead.select(*durations.KNOWN_AT_PICKUP, "trip_duration")
+    if past.isEmpty():
+        return ahead.withColumn("predicted_duration", F.lit(None).cast("double"))
+    path = f"{new_run_dir(spark, 'duration-model')}/model"
+    durations.fit_duration_model(past, path)
+    return durations.estimated_durations(ahead, path)
+
+
 def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile fare per day (rank error under 1%)."""
     return sketches.daily_fare_quantiles(staged(spark, data_dir))
@@ -462,6 +501,11 @@ def dropped_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.dropped_corrections(_redelivered(spark, data_dir), src.raw_trips(spark, data_dir))
 
 
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric column's values shift from one load to the next."""
+    return audits.batch_value_drift(src.raw_trips(spark, data_dir))
+
+
 def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stamped raw batch: trips on time, late, dated after the load, and other."""
     return profiles.load_lag_profile(src.raw_trips(spark, data_dir))

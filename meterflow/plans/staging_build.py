@@ -162,10 +162,11 @@ def publish_views(spark: SparkSession, wh: Warehouse) -> None:
     """Publish the daily and hourly summaries as always-current catalog views.
 
     The views are SQL over the staging table's current build, so every query on
-    them sees later merges. A new full build, or a reloaded month, shows once it is published.
+    them sees later merges. A new full build, a reloaded month, and merges that follow
+    a compaction show once the views are published again.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {FINAL_DATABASE} LOCATION '{wh.final_location()}'")
-    source = f"(SELECT * FROM parquet.`{wh.staging.keep_schema()}` WHERE {wh.staging.hidden.condition()})"
+    source = f"(SELECT * FROM parquet.`{wh.staging.keep_schema()}` WHERE {wh.staging.condition()})"
     spark.sql(f"CREATE OR REPLACE VIEW {FINAL_DATABASE}.{DAILY_VIEW} AS {DAILY_SUMMARY_SQL.format(staged=source)}")
     spark.sql(f"CREATE OR REPLACE VIEW {FINAL_DATABASE}.{HOURLY_VIEW} AS {HOURLY_PATTERNS_SQL.format(staged=source)}")
 

@@ -43,6 +43,10 @@ LOAD_COLUMN = "load"
 FINAL_DATABASE = "final"
 
 
+#: Loads whose names start so hold the merged files of others.
+COMPACTED = "compacted-"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,6 +94,13 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files in a folder and below it, and their total size."""
+    fs, p = _fs(spark, path)
+    found = fs.getContentSummary(p)
+    return found.getFileCount(), found.getLength()
+
+
 def delete_dir(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the calling job has made itself."""
     fs, p = _fs(spark, path)
@@ -389,6 +400,41 @@ class RawTable:
         return reader.parquet(self.root).select(*self.schema().fieldNames())
 
 
+class CompactedLoads:
+    """Which parts of a staging build (a month of a load) were merged into others, and into which.
+
+    Merged files are a load of their own, unseen until it is listed here together with the parts
+    it replaces. That is one small file, put in place by a rename. The replaced files stay on
+    disk, for queries under way and for views published before.
+    """
+
+    def __init__(self, spark: SparkSession, build: str):
+        self.log = MetadataLog(spark, f"{build}/_compacted")
+
+    def _state(self) -> dict:
+        return self.log.read() or {"loads": [], "replaced": []}
+
+    def replace(self, parts: list[tuple[str, str]], load: str) -> None:
+        state = self._state()
+        self.log.write({"loads": [*state["loads"], load], "replaced": [*state["replaced"], *("/".join(part) for part in parts)]})
+
+    def left_out(self, parts: list[tuple[str, str]]) -> set[tuple[str, str]]:
+        """Those of ``parts`` that lie in the build's folder but don't belong to the table."""
+        state = self._state()
+        replaced, loads = set(state["replaced"]), set(state["loads"])
+        return {(m, load) for m, load in parts if f"{m}/{load}" in replaced or (load.startswith(COMPACTED) and load not in loads)}
+
+    def condition(self) -> str:
+        """SQL over the partition columns that the table's own parts satisfy."""
+        state = self._state()
+        quoted = lambda names: ", ".join(f"'{n}'" for n in names)
+        shown = f"NOT startswith({LOAD_COLUMN}, '{COMPACTED}')"
+        if not state["loads"]:
+            return shown
+        part = f"concat_ws('/', CAST({PICKUP_MONTH} AS STRING), {LOAD_COLUMN})"
+        return f"({shown} OR {LOAD_COLUMN} IN ({quoted(state['loads'])})) AND {part} NOT IN ({quoted(state['replaced'])})"
+
+
 class StagingTable:
     """Typed staging rows, partitioned by the first day of the pickup month and by load.
 
@@ -416,7 +462,7 @@ class StagingTable:
 
     def read(self, with_partition: bool = False, with_hidden: bool = False) -> DataFrame:
         if self.exists():
-            df = self.builds.read(self.STORED)
+            df = self.builds.read(self.STORED).filter(CompactedLoads(self.spark, self.builds.current_path()).condition())
             df = df if with_hidden else df.filter(self.hidden.condition())
         else:
             df = self.spark.createDataFrame([], self.STORED)
@@ -441,6 +487,19 @@ class StagingTable:
             .parquet(self.path())
         )
 
+    def condition(self) -> str:
+        """SQL that the table's own rows satisfy among all that lie in its folder."""
+        return f"{CompactedLoads(self.spark, self.path()).condition()} AND {self.hidden.condition()}"
+
+    def parts(self) -> dict[tuple[str, str], tuple[int, int]]:
+        """Data files and bytes of each part (pickup month and load) of the table."""
+        root = self.path()
+        months = [n.split("=", 1)[1] for n in list_dirs(self.spark, root) if n.startswith(f"{PICKUP_MONTH}=")]
+        found = [(m, n.split("=", 1)[1]) for m in months for n in list_dirs(self.spark, f"{root}/{PICKUP_MONTH}={m}")]
+        left_out = CompactedLoads(self.spark, root).left_out(found)
+        folder = lambda m, load: f"{root}/{PICKUP_MONTH}={m}/{LOAD_COLUMN}={load}"
+        return {part: files_and_bytes(self.spark, folder(*part)) for part in found if part not in left_out}
+
     def keep_schema(self) -> str:
         """The current build's folder, with an empty typed file in it if it holds no rows.
 
