@@ -43,6 +43,8 @@ LOAD_COLUMN = "load"
 FINAL_DATABASE = "final"
 
 
+#: Bytes of raw files that a stream takes at a time.
+STREAMED_BYTES = 64 << 30
 #: Loads whose names start so hold the merged files of others.
 COMPACTED = "compacted-"
 
@@ -391,12 +393,14 @@ class RawTable:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of appended rows, in table columns.
 
-        Every committed batch file is delivered once; ``files_per_batch``
-        bounds the files taken per micro-batch.
+        Every committed batch file is delivered once. A micro-batch takes about
+        ``STREAMED_BYTES`` of files, however small they are, or ``files_per_batch`` files if given.
         """
         reader = self.spark.readStream.schema(self._stored_schema())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", STREAMED_BYTES)
         return reader.parquet(self.root).select(*self.schema().fieldNames())
 
 

@@ -21,9 +21,8 @@ from meterflow.sources import tables as src
 from meterflow.streaming import ingest
 from meterflow.streaming import staging as st
 
-# Raw files taken per micro-batch when following the raw table, and a smaller
-# step for the restart job so that it stops with work left to resume.
-FILES_PER_BATCH = 8
+# Raw files taken per micro-batch by the restart job, few enough that it stops
+# with work left to resume.
 RESTART_FILES_PER_BATCH = 4
 
 
@@ -77,7 +76,7 @@ def stream_raw_ingest_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table maintained from the raw table read as a stream."""
     wh = _raw_as_files(spark, data_dir, "stream-staging")
-    q = st.start_staging_stream(wh.raw, wh.staging, f"{wh.root}/_checkpoints/staging", FILES_PER_BATCH)
+    q = st.start_staging_stream(wh.raw, wh.staging, f"{wh.root}/_checkpoints/staging")
     q.awaitTermination()
     return wh.staging.read()
 
@@ -97,12 +96,12 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary kept current from staged trips arriving as a stream."""
     wh = _raw_as_files(spark, data_dir, "stream-daily")
     store = wh.store("final", "daily_summary_table")
-    q = st.start_daily_summary_stream(wh.raw, store, f"{wh.root}/_checkpoints/daily", FILES_PER_BATCH)
+    q = st.start_daily_summary_stream(wh.raw, store, f"{wh.root}/_checkpoints/daily")
     q.awaitTermination()
     return store.read().orderBy("trip_date")
 
 
-def stream_hourly_windows_late(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_hourly_windows_late(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Hourly event-time windows of trips and revenue; trips loaded too late or dated after their load counted apart."""
     wh = _raw_as_files(spark, data_dir, "stream-windows")
     store = wh.store("final", "hourly_windows")
