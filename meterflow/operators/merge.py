@@ -102,6 +102,24 @@ def insert_only(batch: DataFrame, target: DataFrame, keys: list[str], null_safe:
     return matched_side.unionByName(batch.filter(~complete))
 
 
+def set_conflicts_aside(target: DataFrame, source: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``source`` made fit for :func:`upsert` into ``target``, and the rows that had to be left out.
+
+    Source rows that match a stored row and are alike in every column (NULL equals
+    NULL) become one. Those that differ under one key are left out, all of them:
+    nothing tells which is right. Source rows matching no stored row stay, repeats included.
+    """
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    src_c, stored = source.filter(complete), target.filter(complete).select(*keys)
+    matching = src_c.join(stored, keys, "left_semi").select(*source.columns)
+    versions = matching.distinct()
+    conflicts = versions.groupBy(*keys).count().filter("count > 1").select(*keys)
+    one_version = versions.join(conflicts, keys, "left_anti")
+    new = src_c.join(stored, keys, "left_anti")
+    fit = reduce(DataFrame.unionByName, [one_version, new, source.filter(~complete)])
+    return fit.select(*source.columns), matching.join(conflicts, keys, "left_semi").select(*source.columns)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], stays: tuple[str, ...] = ()) -> DataFrame:
     """The stored rows after merging ``source`` into ``target`` on ``keys``.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from meterflow import schema as S
 from meterflow.functions import day_start
 from meterflow.operators.marts import DAILY_SUMMARY_SQL, HOURLY_PATTERNS_SQL, daily_summary
-from meterflow.operators.merge import high_water_value, newer_than, upsert
+from meterflow.operators.merge import high_water_value, newer_than, set_conflicts_aside, upsert
 from meterflow.operators.quality import failing_rows, gate_failures, not_null_report
 from meterflow.operators.staging import stage_trips, with_pickup_month
 from meterflow.plans.warehouse import FINAL_DATABASE, LOAD_COLUMN, RawTable, StagingTable, VersionedStore, Warehouse, delete_dir
@@ -64,6 +64,8 @@ def staging_watermark(table: StagingTable):
 def put_result(table: StagingTable, run: dict) -> None:
     """Put a recorded merge result in place and mark the run done; safe to repeat."""
     table.put(table.spark.read.schema(table.STORED).parquet(run["result"]))
+    if run.get("conflicts"):
+        table.quarantine(table.spark.read.schema(table.STORED).parquet(run["conflicts"]))
     table.runs.write({**run, "done": True})
 
 
@@ -79,7 +81,9 @@ def finish_merge(table: StagingTable) -> dict | None:
     return run
 
 
-def upsert_into_staging(wh: Warehouse, source_staged: DataFrame, after: dt.datetime | None = None, known: bool = False) -> None:
+def upsert_into_staging(
+    wh: Warehouse, source_staged: DataFrame, after: dt.datetime | None = None, known: bool = False, quarantine: bool = False
+) -> None:
     """Merge staged rows into the staging table on the trip key.
 
     The source is computed once, into a scratch folder. Only partitions in which
@@ -88,6 +92,10 @@ def upsert_into_staging(wh: Warehouse, source_staged: DataFrame, after: dt.datet
     table. The rows last merged are known by a hash: merging them again at once does nothing.
 
     ``after`` is the table's watermark before this merge, if it is ``known``.
+
+    Source rows that match one stored row but differ among themselves fail the merge. With
+    ``quarantine`` they go to the table's quarantine, the stored row stays as it was,
+    and the other rows are merged; matching rows alike in every column count as one.
     """
     table, spark = wh.staging, wh.spark
     finish_merge(table)
@@ -111,17 +119,21 @@ def upsert_into_staging(wh: Warehouse, source_staged: DataFrame, after: dt.datet
         part = F.concat_ws("/", F.col(month).cast("string"), LOAD_COLUMN)
         matched = stored.filter(complete).join(source.filter(complete).select(*keys), keys, "left_semi")
         touched = [r[0] for r in matched.select(part).distinct().collect()]
-        result = f"{scratch}/source"
+        result, conflicts = f"{scratch}/source", None
         if touched:
-            result = f"{scratch}/result"
-            merged = upsert(stored.filter(part.isin(touched)), source, S.STAGING_KEY, stays=(LOAD_COLUMN,))
+            result, target = f"{scratch}/result", stored.filter(part.isin(touched))
+            if quarantine:
+                conflicts = f"{scratch}/conflicts"
+                source, unclear = set_conflicts_aside(target, source, S.STAGING_KEY)
+                unclear.write.partitionBy(month, LOAD_COLUMN).parquet(conflicts)
+            merged = upsert(target, source, S.STAGING_KEY, stays=(LOAD_COLUMN,))
             merged.write.partitionBy(month, LOAD_COLUMN).parquet(result)
     except BaseException:
         delete_dir(spark, scratch)
         raise
 
     newest = max((v for v in (after, newest) if v is not None), default=None)
-    run = {"rows": f"{rows}:{mark}", "result": result, "build": table.path(), "after": _iso(after), "done": False}
+    run = {"rows": f"{rows}:{mark}", "result": result, "conflicts": conflicts, "build": table.path(), "after": _iso(after), "done": False}
     run |= {"watermark_known": known, "watermark": _iso(newest) if known else None}
     table.runs.write(run)
     put_result(table, run)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
 from edge_rows import raw_edge_rows
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import schema as S
@@ -126,6 +128,20 @@ def test_ambiguous_upsert_fails_and_leaves_target_unchanged(spark):
     assert _rows(wh.staging.read()) == before
 
 
+def test_contradictory_corrections_go_to_quarantine(spark):
+    wh = Warehouse.fresh(spark, "test-quarantine")
+    sb.full_build(wh.staging, _batch(spark, STAMP_1, [1, 2, 3]))
+    fare = lambda case, value: stage_trips(_batch(spark, STAMP_2, [case]).withColumn("fare_amount", F.lit(value)))
+    # Trip 1 comes in two versions, trip 2 twice alike, and trip 8 is new and comes in two versions.
+    rows = [fare(1, 11.0), fare(1, 12.0), fare(2, 13.0), fare(2, 13.0), fare(8, 14.0), fare(8, 15.0)]
+    source = reduce(DataFrame.unionByName, rows)
+    for _ in range(2):
+        sb.upsert_into_staging(wh, source, quarantine=True)
+        fares = sorted((r["vendor_id"], r["fare_amount"]) for r in wh.staging.read().collect())
+        assert fares == [(1, 10.0), (2, 13.0), (3, 0.0), (8, 14.0), (8, 15.0)]
+        assert sorted((r["vendor_id"], r["fare_amount"]) for r in wh.staging.quarantined().collect()) == [(1, 11.0), (1, 12.0)]
+
+
 def test_upsert_rewrites_only_touched_months(spark):
     wh = Warehouse.fresh(spark, "test-months")
     sb.full_build(wh.staging, _batch(spark, STAMP_1))
