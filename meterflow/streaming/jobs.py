@@ -21,8 +21,8 @@ from meterflow.sources import tables as src
 from meterflow.streaming import ingest
 from meterflow.streaming import staging as st
 
-# Raw files taken per micro-batch by the restart job, few enough that it stops
-# with work left to resume.
+# Raw files taken per micro-batch by the restart job until it is stopped, few
+# enough that it stops with work left to resume.
 RESTART_FILES_PER_BATCH = 4
 
 
@@ -82,12 +82,15 @@ def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming staging job stopped part-way and restarted from its checkpoint."""
+    """The streaming staging job stopped part-way and restarted from its checkpoint.
+
+    The restarted job takes raw files by their size, so that many files left make few micro-batches.
+    """
     wh = _raw_as_files(spark, data_dir, "stream-restart")
     checkpoint = f"{wh.root}/_checkpoints/staging"
     first = st.start_staging_stream(wh.raw, wh.staging, checkpoint, RESTART_FILES_PER_BATCH, available_now=False)
     st.stop_after_batches(first, 2)
-    second = st.start_staging_stream(wh.raw, wh.staging, checkpoint, RESTART_FILES_PER_BATCH, available_now=True)
+    second = st.start_staging_stream(wh.raw, wh.staging, checkpoint)
     second.awaitTermination()
     return wh.staging.read()
 

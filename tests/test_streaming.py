@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from edge_rows import raw_edge_rows
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from meterflow.operators.staging import stage_trips
 from meterflow.plans import jobs
 from meterflow.plans.staging_build import upsert_into_staging
 from meterflow.plans.warehouse import Warehouse
+from meterflow.session import shared_dir
 from meterflow.streaming import jobs as stream_jobs
 from meterflow.streaming.staging import arrival, start_staging_stream
 
@@ -71,3 +73,17 @@ def test_a_trip_is_late_or_misdated_by_its_own_load(spark):
     for loaded, kind in (("2024-04-02 00:00:00", "kept"), ("2024-05-02 00:00:00", "late"), ("2024-02-02 00:00:00", "misdated")):
         row = spark.sql("SELECT " + times.format(loaded))
         assert row.select(arrival(F.col("p"), F.col("l"), "40 days")).first()[0] == kind
+
+
+def test_restarted_stream_takes_many_files_in_few_batches(spark, tmp_path):
+    stamp = F.expr("TIMESTAMP_NTZ '2024-03-01 00:00:00' + make_dt_interval(load)")
+    loads = spark.range(48).select(F.col("id").cast("int").alias("load"))
+    raw = raw_edge_rows(spark).crossJoin(loads).withColumn(S.LOAD_STAMP, stamp).drop("load")
+    raw.coalesce(1).write.parquet(f"{tmp_path}/raw_trips.parquet")
+    runs = Path(shared_dir(spark).removeprefix("file:"), "meterflow")
+    before = set(runs.glob("stream-restart-*"))
+    got = stream_jobs.stream_restart_checkpoint(spark, str(tmp_path))
+    assert _bag(got, S.STAGING_COLUMNS) == _bag(stage_trips(raw), S.STAGING_COLUMNS)
+    (made,) = set(runs.glob("stream-restart-*")) - before
+    batches = [f for f in (made / "_checkpoints/staging/commits").iterdir() if f.name.isdigit()]
+    assert 3 <= len(batches) <= 8
