@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ from meterflow.plans.warehouse import COMPACTED, LOAD_COLUMN, PICKUP_MONTH, Comp
 
 #: Files below this size on average are small, and small files of this size together make one large one.
 SMALL, LARGE = 64 << 20, 128 << 20
-#: Large files that one job writes; months beyond that are left for the next.
-AT_ONCE = 10_000
+#: Months merged at the same time, so that those of a single large file don't leave the cluster idle.
+MONTHS_AT_ONCE = 16
 
 
 def _months(parts: dict[tuple[str, str], tuple[int, int]]) -> dict[str, dict]:
@@ -48,22 +49,22 @@ def compact(table: StagingTable) -> None:
     """
     finish_merge(table)
     while found := mergeable(table.parts()):
-        first, total, parts = {}, 0, []
-        for month, (files, own) in found.items():
-            if total and total + files > AT_ONCE:
-                break
-            first[month] = (total, files)
-            total += files
-            parts += own
         load = f"{COMPACTED}{uuid.uuid4().hex[:12]}"
-        month, part = F.col(PICKUP_MONTH).cast("string"), F.concat_ws("/", F.col(PICKUP_MONTH).cast("string"), LOAD_COLUMN)
-        rows = table.read(with_partition=True, with_hidden=True).where(month.isin(list(first)) & part.isin(["/".join(p) for p in parts]))
-        place = F.create_map(*(F.lit(v) for m, (at, files) in first.items() for v in (m, f"{at}/{files}")))[month]
-        at, files = (F.split(place, "/")[i].cast("int") for i in (0, 1))
-        # Each large file is written by one task.
-        target = (at + F.pmod(F.xxhash64(*S.STAGING_COLUMNS), files)).cast("int")
-        table.put(rows.repartitionById(total, target).withColumn(LOAD_COLUMN, F.lit(load)))
-        CompactedLoads(table.spark, table.path()).replace(parts, load)
+        stored, root = table.read(with_partition=True, with_hidden=True), table.path()
+
+        def merge(month: str) -> None:
+            files, own = found[month]
+            rows = stored.where((F.col(PICKUP_MONTH) == F.lit(month).cast("date")) & F.col(LOAD_COLUMN).isin([name for _, name in own]))
+            # Each large file is written by one task. Written to the month's own folder, its rows need no sorting by month.
+            target = F.pmod(F.xxhash64(*S.STAGING_COLUMNS), F.lit(files)).cast("int")
+            merged = rows.select(*S.STAGING_COLUMNS).repartitionById(files, target)
+            # A marker file would count as one of the month's files.
+            writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.parquet(f"{root}/{PICKUP_MONTH}={month}/{LOAD_COLUMN}={load}")
+
+        with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+            list(pool.map(merge, found))
+        CompactedLoads(table.spark, root).replace([part for _, own in found.values() for part in own], load)
 
 
 def compaction_report(table: StagingTable) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from compare import assert_same_rows, spark_rows
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterflow.operators.marts import daily_summary
@@ -90,6 +91,17 @@ def test_a_failed_compaction_changes_nothing(scattered, monkeypatch):
     assert_same_rows(_rows(table.read()), before)
 
 
+def test_merged_files_are_not_written_by_partition(scattered, monkeypatch):
+    """Such a write sorts all rows of a large file by month, in one task's memory."""
+    table = scattered.staging
+    before = _rows(table.read())
+    with monkeypatch.context() as m:
+        m.delattr(DataFrameWriter, "partitionBy")
+        compaction.compact(table)
+    assert len(table.parts()) == 2
+    assert_same_rows(_rows(table.read()), before)
+
+
 def test_only_small_files_are_merged(scattered):
     parts = {("a", "x"): (3, 300), ("a", "y"): (5, 20), ("b", "x"): (1, 5), ("c", "x"): (2, 60), ("c", "y"): (40, 1000)}
     # Files of 64 bytes are large enough here, and 128 bytes of small ones make one.
