@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm import toxicity
 from meterflow.llm.toxicity import Lexicon, Term
@@ -85,3 +86,18 @@ def test_without_labels_or_texts(spark):
     assert toxicity.score(docs, model).count() == 0
     one = toxicity.score(spark.createDataFrame([(None, "Any text.")], "doc_id long, text string"), model).first()
     assert one["id"] is None and one["score"] < 0.5
+
+
+def test_only_texts_that_are_looked_at_are_fetched(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLED", 40)
+    fetched = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(n):
+        fetched.add(1)
+        return f"word{n} and others"
+
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    labels = spark.range(3000).select(F.col("id").alias("labelled"), (F.col("id") % 2).alias("toxic"))
+    toxicity.learn(docs.join(labels.hint("merge"), docs["doc_id"] == labels["labelled"]))
+    assert 40 <= fetched.value <= 80
