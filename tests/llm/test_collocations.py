@@ -49,9 +49,10 @@ def made_up(many):
     return [(dice.choice(["en", "fr", None]), text()) for _ in range(many)] + [(None, None), ("en", ""), ("de", "..."), ("de", "word " * 30_000)]
 
 
-@pytest.mark.parametrize("shard", [6 << 20, 2_000])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, shard):
+@pytest.mark.parametrize("shard, part", [(6 << 20, 2_000_000), (2_000, 3_000)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, shard, part):
     monkeypatch.setattr(collocations, "SHARD", shard)
+    monkeypatch.setattr(collocations, "PART", part)
     rows = made_up(400)
     docs = spark.createDataFrame([(*r, 0, 0) for r in rows], "lang string, text string, phrase int, n int").repartition(5)
     for least, top in ((5, 2000), (40, 7)):
@@ -59,6 +60,18 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, shard):
         assert sorted(map(tuple, got)) == sorted(plain(rows, least, top)) != []
 
 
+def test_a_phrase_found_in_every_shard_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD", 500)
+    listed = []
+    keep = collocations.stored
+    monkeypatch.setattr(collocations, "stored", lambda df, label, **how: listed.append((label, df)) or keep(df, label, **how))
+    docs = spark.createDataFrame([("en", "in spite of it " * 40)] * 30, "lang string, text string").repartition(3)
+    collocations.counted_phrases(docs, 100, "lang", "text")
+    plan = dict(listed)["phrases"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan  # nothing is left to add up once phrases have become rows
+    assert dict(listed)["phrases"].count() == 4 * 4
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
