@@ -41,23 +41,28 @@ def scaled_sql(col: str) -> str:
     return f"CAST(RINT({ref(col)} * 1.0E8) AS BIGINT)"
 
 
-def round_ratio_sql(num: str, den: str) -> str:
-    """``num / den`` of two integers rounded half away from zero (``den`` not 0)."""
-    a, b = ref(num), ref(den)
-    return f"((CASE WHEN ({a} < 0) <> ({b} < 0) THEN -1 ELSE 1 END) * ((ABS({a}) * 2 + ABS({b})) DIV (ABS({b}) * 2)))"
+def round_ratio_sql(num: str, den: str, negative: str) -> str:
+    """``num / den`` of two integers rounded half away from zero; NULL where ``den`` is 0.
+
+    ``negative`` tells from the plain columns whether the quotient is below zero, so that
+    each operand stands in the generated code as few times as possible.
+    """
+    return f"(IF({negative}, -1, 1) * ((ABS({num}) * 2 DIV NULLIF(ABS({den}), 0) + 1) DIV 2))"
 
 
 def trip_duration_sql(seconds: str) -> str:
     s = ref(seconds)
-    fast = f"CAST({round_ratio_sql(f'{s} * 100', '60')} AS DOUBLE) / 100.0D"
+    # Hundredths of a minute are s * 5 / 3.
+    fast = f"CAST(({s} * 10 + IF({s} < 0, -3, 3)) DIV 6 AS DOUBLE) / 100.0D"
     slow = f"CAST(ROUND(CAST({s} AS DECIMAL(20,0)) / CAST(60 AS DECIMAL(2,0)), 2) AS DOUBLE)"
     return f"(CASE WHEN ABS({s}) < {FAST_SECONDS} THEN {fast} ELSE {slow} END)"
 
 
 def trip_speed_sql(distance: str, seconds: str) -> str:
     d, s = ref(distance), ref(seconds)
-    micro_hours = round_ratio_sql(f"{s} * 1000000", "3600")
-    fast = f"CASE WHEN {micro_hours} <> 0 THEN {round_ratio_sql(scaled_sql(distance), f'{micro_hours} * 100')} END"
+    # Millionths of an hour are s * 2500 / 9.
+    micro_hours = f"((ABS({s}) * 5000 + 9) DIV 18)"
+    fast = round_ratio_sql(scaled_sql(distance), f"{micro_hours} * 100", f"({d} < 0) <> ({s} < 0)")
     hours = f"ROUND(CAST({s} AS DECIMAL(20,0)) / CAST(3600 AS DECIMAL(4,0)), 6)"
     slow = f"TRY_CAST(ROUND({exact_sql(distance)} / NULLIF({hours}, 0), 0) AS BIGINT)"
     return f"(CASE WHEN ABS({d}) < {FAST_DISTANCE} AND ABS({s}) < {FAST_SECONDS} THEN {fast} ELSE {slow} END)"
@@ -66,7 +71,8 @@ def trip_speed_sql(distance: str, seconds: str) -> str:
 def tip_ratio_sql(tip: str, fare: str) -> str:
     t, f = ref(tip), ref(fare)
     st, sf = scaled_sql(tip), scaled_sql(fare)
-    fast = f"CASE WHEN {st} <> 0 AND {sf} <> 0 THEN CAST({round_ratio_sql(f'{st} * 10000', sf)} AS DOUBLE) / 100.0D END"
+    hundredths = round_ratio_sql(f"{st} * 10000", sf, f"({t} < 0) <> ({f} < 0)")
+    fast = f"CASE WHEN {st} <> 0 THEN CAST({hundredths} AS DOUBLE) / 100.0D END"
     slow = (
         f"CASE WHEN {t} <> 0 THEN CAST(ROUND({exact_sql(tip)} * CAST(100 AS DECIMAL(3,0)) / "
         f"NULLIF({exact_sql(fare)}, 0), 2) AS DOUBLE) END"

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from edge_rows import CASES, raw_edge_rows
 
 from meterflow import schema as S
 from meterflow.operators import marts, quality
-from meterflow.operators.staging import reject_counts, stage_trips
+from meterflow.operators.staging import reject_counts, stage_trips, with_pickup_month
 
 
 def _staged_by_case(spark):
@@ -104,3 +105,12 @@ def test_filters_reach_the_scan_and_no_python_runs(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "partial_count(1)" in plan
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,tpep_dropoff_datetime:timestamp_ntz,trip_distance:double," in plan
+
+
+def test_staging_code_is_small_enough_to_be_compiled(spark, tmp_path):
+    """The JVM interprets methods of over 8000 bytes, which makes staging about ten times slower."""
+    raw_edge_rows(spark).write.parquet(f"{tmp_path}/raw")
+    staged = with_pickup_month(stage_trips(spark.read.parquet(f"{tmp_path}/raw")))
+    code = spark.sparkContext._jvm.PythonSQLUtils.explainString(staged._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
